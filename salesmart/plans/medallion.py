@@ -14,6 +14,7 @@ The order of work is what makes a refresh safe to rerun:
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.operators import dimensions, kpis, star
 from salesmart.operators.quality import enforce_gates
 from salesmart.operators.silver import add_load_time, silver_with_lineage
+from salesmart.plans.reports import with_silver
 from salesmart.plans.storage import job_dir, publish, write_parquet, written_tables
+from salesmart.schemas import ARRIVAL_ORDER
 from salesmart.sources.tables import check_raw_columns, read_feed
 
 BRONZE, SILVER, FACT, KPI = "retail_sales", "silver_sales", "fact_sales", "kpi_dashboard"
@@ -45,12 +48,18 @@ def write_silver(spark: SparkSession, silver: DataFrame, lake_dir: str) -> tuple
     return spark.read.parquet(f"{lake_dir}/{SILVER}"), rows
 
 
-def gold_tables(silver: DataFrame, with_dimensions: bool = True) -> dict[str, DataFrame]:
-    """The gold tables derived from (written) silver, keyed by table name."""
+def gold_tables(
+    silver: DataFrame, with_dimensions: bool = True, order: Sequence[str] = ARRIVAL_ORDER
+) -> dict[str, DataFrame]:
+    """The gold tables derived from (written) silver, keyed by table name.
+
+    ``order`` is the arrival order of silver rows that picks each customer's and
+    product's last attributes.
+    """
     gold = {FACT: star.fact_sales(silver)}
     if with_dimensions:
-        gold[DIM_CUSTOMER] = dimensions.dim_customer(silver, "last")
-        gold[DIM_PRODUCT] = dimensions.dim_product(silver, "last")
+        gold[DIM_CUSTOMER] = dimensions.dim_customer(silver, "last", order)
+        gold[DIM_PRODUCT] = dimensions.dim_product(silver, "last", order)
         gold[DIM_REGION] = dimensions.dim_region_sorted(silver)
         gold[DIM_DATE] = dimensions.dim_date(silver)
     gold[KPI] = kpis.kpi_dashboard(silver)
@@ -58,9 +67,9 @@ def gold_tables(silver: DataFrame, with_dimensions: bool = True) -> dict[str, Da
 
 
 def write_gold(spark: SparkSession, silver: DataFrame, lake_dir: str, with_dimensions: bool = True,
-               publish_names: bool = True) -> list[tuple[str, int]]:
+               publish_names: bool = True, order: Sequence[str] = ARRIVAL_ORDER) -> list[tuple[str, int]]:
     counts = []
-    for name, df in gold_tables(silver, with_dimensions).items():
+    for name, df in gold_tables(silver, with_dimensions, order).items():
         path = f"{lake_dir}/{name}"
         counts.append((name, write_parquet(df, path)))
         if publish_names and name in PUBLISHED:
@@ -68,6 +77,30 @@ def write_gold(spark: SparkSession, silver: DataFrame, lake_dir: str, with_dimen
     return counts
 
 
+def build_layers(
+    spark: SparkSession,
+    bronze_rows: DataFrame,
+    make_silver: Callable[[DataFrame], DataFrame],
+    lake_dir: str,
+    order: Sequence[str] = ARRIVAL_ORDER,
+    with_dimensions: bool = True,
+    publish_names: bool = True,
+) -> DataFrame:
+    """Writes bronze, then silver from the written bronze, gates, then gold.
+
+    Returns one (table, rows) row per written table.
+    """
+    n_bronze = write_parquet(bronze_rows, f"{lake_dir}/{BRONZE}")
+    bronze = spark.read.parquet(f"{lake_dir}/{BRONZE}")
+    silver, n_silver = write_silver(spark, make_silver(bronze), lake_dir)
+    if publish_names:
+        publish(spark, BRONZE, f"{lake_dir}/{BRONZE}")
+        publish(spark, SILVER, f"{lake_dir}/{SILVER}")
+    enforce_gates(silver)
+    gold = write_gold(spark, silver, lake_dir, with_dimensions, publish_names, order)
+    return written_tables(spark, [(BRONZE, n_bronze), (SILVER, n_silver), *gold])
+
+
 def refresh(
     spark: SparkSession,
     raw: DataFrame,
@@ -82,15 +115,11 @@ def refresh(
     dimensions (unless ``with_dimensions`` is false) and kpi_dashboard, gating
     gold on silver. Returns one (table, rows) row per written table.
     """
-    ts = run_time(run_ts)
-    bronze, n_bronze = write_bronze(spark, raw, lake_dir, ts)
-    silver, n_silver = write_silver(spark, silver_with_lineage(bronze), lake_dir)
-    if publish_names:
-        publish(spark, BRONZE, f"{lake_dir}/{BRONZE}")
-        publish(spark, SILVER, f"{lake_dir}/{SILVER}")
-    enforce_gates(silver)
-    gold = write_gold(spark, silver, lake_dir, with_dimensions, publish_names)
-    return written_tables(spark, [(BRONZE, n_bronze), (SILVER, n_silver), *gold])
+    bronze_rows = add_load_time(check_raw_columns(raw), run_time(run_ts))
+    return build_layers(
+        spark, bronze_rows, silver_with_lineage, lake_dir,
+        with_dimensions=with_dimensions, publish_names=publish_names,
+    )
 
 
 def medallion_refresh(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
@@ -135,3 +164,29 @@ def managed_tables(spark: SparkSession, data_dir: str, run_ts: datetime | None =
         publish(spark, name, f"{lake_dir}/{name}")
     counts = [(name, spark.table(name).count()) for name in PUBLISHED]
     return written_tables(spark, counts)
+
+
+# Row counts every refresh must report, in SQL over the raw feed (``txn_feed``).
+_COUNT_SELECTS = {
+    BRONZE: "SELECT count(*) FROM txn_feed",
+    SILVER: "SELECT count(*) FROM silver",
+    FACT: "SELECT count(*) FROM silver",
+    DIM_CUSTOMER: "SELECT count(DISTINCT customer_id) + max(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) FROM silver",
+    DIM_PRODUCT: "SELECT count(DISTINCT product_id) + max(CASE WHEN product_id IS NULL THEN 1 ELSE 0 END) FROM silver",
+    DIM_REGION: "SELECT count(DISTINCT region) + max(CASE WHEN region IS NULL THEN 1 ELSE 0 END) FROM silver",
+    DIM_DATE: "SELECT count(DISTINCT order_date) + max(CASE WHEN order_date IS NULL THEN 1 ELSE 0 END) FROM silver",
+    KPI: "SELECT count(DISTINCT region) + max(CASE WHEN region IS NULL THEN 1 ELSE 0 END) FROM silver",
+}
+
+
+def _counts_sql(tables) -> str:
+    body = "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS \"table\", CAST(({_COUNT_SELECTS[t]}) AS BIGINT) AS \"rows\"" for t in tables
+    )
+    return with_silver(body)
+
+
+MEDALLION_REFRESH_SQL = _counts_sql([BRONZE, SILVER, FACT, DIM_CUSTOMER, DIM_PRODUCT, DIM_REGION, DIM_DATE, KPI])
+SILVER_FACT_KPI_REFRESH_SQL = _counts_sql([BRONZE, SILVER, FACT, KPI])
+GOLD_STAR_BUILD_SQL = _counts_sql([FACT, DIM_CUSTOMER, DIM_PRODUCT, DIM_REGION, DIM_DATE])
+MANAGED_TABLES_SQL = _counts_sql([BRONZE, SILVER, FACT, KPI])

@@ -65,8 +65,13 @@ silver AS (
 """
 
 
-def _with_silver(body: str) -> str:
-    return "WITH " + SILVER_CTE.strip() + "\n" + body.strip() + "\n"
+def with_silver(body: str, source: str = "txn_feed") -> str:
+    """``body`` preceded by the silver CTEs, reading raw rows from ``source``."""
+    cte = SILVER_CTE.replace("SELECT * FROM txn_feed", f"SELECT * FROM {source}", 1)
+    return "WITH " + cte.strip() + "\n" + body.strip() + "\n"
+
+
+_with_silver = with_silver
 
 
 # ---------------------------------------------------------------- bronze and silver

@@ -8,6 +8,8 @@ written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{lake_root(spark)}/salesmart/{job}"
 
 
+def input_key(path: str) -> str:
+    """A short stable key of an input folder, to keep per-input state apart."""
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Replaces the Parquet table at ``path`` and returns its row count.
 

@@ -46,16 +46,24 @@ def number_lines(raw: DataFrame) -> DataFrame:
     return joined.withColumn("line_no", F.col("_seq") - F.col("_first") + F.col("_before") + F.lit(1))
 
 
-def scan_lines(reader_df: DataFrame) -> DataFrame:
-    """Selects the scan columns that :func:`number_lines` needs from a text read."""
+def file_columns(reader_df: DataFrame) -> DataFrame:
+    """The file, split start and text of each line of a text read (batch or stream)."""
     return reader_df.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"),
     )
 
 
+def scan_lines(reader_df: DataFrame) -> DataFrame:
+    """Selects the scan columns that :func:`number_lines` needs from a text read.
+
+    The position id must be taken directly over the scan, so that rows of one
+    split get consecutive ids in file order.
+    """
+    return file_columns(reader_df).withColumn("_seq", F.monotonically_increasing_id())
+
+
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file under ``root``: (file_name, line_no, line).
 
