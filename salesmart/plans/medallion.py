@@ -20,7 +20,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import dimensions, kpis, star
-from salesmart.operators.quality import enforce_gates
+from salesmart.operators.quality import MIN_ROWS, enforce_gates
 from salesmart.operators.silver import add_load_time, silver_with_lineage
 from salesmart.plans.reports import with_silver
 from salesmart.plans.storage import job_dir, publish, write_parquet, written_tables
@@ -85,6 +85,7 @@ def build_layers(
     order: Sequence[str] = ARRIVAL_ORDER,
     with_dimensions: bool = True,
     publish_names: bool = True,
+    min_rows: int = MIN_ROWS,
 ) -> DataFrame:
     """Writes bronze, then silver from the written bronze, gates, then gold.
 
@@ -96,7 +97,7 @@ def build_layers(
     if publish_names:
         publish(spark, BRONZE, f"{lake_dir}/{BRONZE}")
         publish(spark, SILVER, f"{lake_dir}/{SILVER}")
-    enforce_gates(silver)
+    enforce_gates(silver, min_rows)
     gold = write_gold(spark, silver, lake_dir, with_dimensions, publish_names, order)
     return written_tables(spark, [(BRONZE, n_bronze), (SILVER, n_silver), *gold])
 
@@ -108,6 +109,7 @@ def refresh(
     run_ts: datetime | None = None,
     with_dimensions: bool = True,
     publish_names: bool = True,
+    min_rows: int = MIN_ROWS,
 ) -> DataFrame:
     """Rebuilds every layer from the raw feed ``raw`` under ``lake_dir``.
 
@@ -118,7 +120,7 @@ def refresh(
     bronze_rows = add_load_time(check_raw_columns(raw), run_time(run_ts))
     return build_layers(
         spark, bronze_rows, silver_with_lineage, lake_dir,
-        with_dimensions=with_dimensions, publish_names=publish_names,
+        with_dimensions=with_dimensions, publish_names=publish_names, min_rows=min_rows,
     )
 
 

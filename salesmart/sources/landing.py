@@ -68,7 +68,8 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every file under ``root``: (file_name, line_no, line).
 
     Lines are split on line feeds only, so a carriage return before the line
-    feed stays in ``line``; ``file_name`` is the path relative to ``root``.
+    feed stays in ``line``; a byte-order mark at the start of a file is dropped
+    by the reader. ``file_name`` is the path relative to ``root``.
     """
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
     numbered = number_lines(scan_lines(reader))
