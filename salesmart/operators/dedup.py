@@ -1,18 +1,19 @@
 """Keep-first and keep-last selection per key, in an explicit arrival order.
 
 Spark tables have no row order, so "first" is always defined by ordering
-columns. The selection is a grouped ``min_by`` / ``max_by`` over a struct of the
-row, which Spark runs as a partial (map-side) aggregation followed by one
-shuffle on the key: a hot key (the guest customer, or every null order id) is
-reduced to one row per map task before it is shuffled, so no task ever holds a
-whole group.
+columns. The selection is ``row_number() over (partition by key order by ...) = 1``.
+Spark plans it with a partial window-group limit before the shuffle: every map
+task first keeps only its best row per key, so a hot key (the guest customer,
+or every null order id) reaches the shuffle as one row per task and no task
+ever holds a whole group. Columns that later steps do not use are pruned
+through the window down to the Parquet scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.schemas import ARRIVAL_ORDER
@@ -20,14 +21,9 @@ from salesmart.schemas import ARRIVAL_ORDER
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], last: bool) -> DataFrame:
     keys = list(keys)
-    values = [c for c in df.columns if c not in keys]
-    if not values:
-        return df.select(*keys).distinct()
-    row = F.struct(*[F.col(c) for c in values])
-    rank: Column = F.struct(*[F.col(c) for c in order])
-    chosen = F.max_by(row, rank) if last else F.min_by(row, rank)
-    picked = df.groupBy(*keys).agg(chosen.alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in values]).select(*df.columns)
+    ranks: list[Column] = [F.col(c).desc() if last else F.col(c).asc() for c in order]
+    w = Window.partitionBy(*keys).orderBy(*ranks)
+    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def keep_first(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:

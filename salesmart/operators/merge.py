@@ -6,8 +6,12 @@ their lineage (received_at, src_file, src_row), so the delivery's candidates
 can be compared with them by arrival order alone; a silver row is replaced only
 when the delivery holds an earlier arrival of that order (a late record).
 
-The merge is a union followed by a keep-first aggregation on the order id: the
-delivery is reduced to one row per id on the map side, and replaying the same
+A delivery is usually small next to silver. Its order ids are counted, and
+when they fit under ``max_broadcast_keys`` they are broadcast: silver is then
+only scanned and split into untouched rows (anti join) and rows whose order the
+delivery touches (semi join); the keep-first shuffle runs over the touched
+rows and the delivery alone. A larger delivery falls back to one keep-first
+shuffle over silver and the delivery together. Either way, replaying the same
 delivery yields the same table.
 """
 
@@ -16,15 +20,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesmart.operators.dedup import keep_first
 from salesmart.operators.silver import silver_with_lineage
 from salesmart.schemas import ARRIVAL_ORDER
 
+MAX_BROADCAST_KEYS = 2_000_000
 
-def merge_delivery(silver: DataFrame, delivery: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+
+def merge_delivery(
+    silver: DataFrame,
+    delivery: DataFrame,
+    order: Sequence[str] = ARRIVAL_ORDER,
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
     """Silver after upserting the raw ``delivery`` (same columns as the feed)."""
     incoming = silver_with_lineage(delivery, order)
     shared = [c for c in silver.columns if c in incoming.columns]
-    merged = silver.select(*shared).unionByName(incoming.select(*shared))
-    return keep_first(merged, ["order_id"], order)
+    current, incoming = silver.select(*shared), incoming.select(*shared)
+    keys = incoming.select(F.col("order_id").alias("_key"))
+    if keys.count() > max_broadcast_keys:
+        return keep_first(current.unionByName(incoming), ["order_id"], order)
+    keys = F.broadcast(keys)
+    match = current["order_id"].eqNullSafe(keys["_key"])
+    untouched = current.join(keys, match, "left_anti")
+    touched = current.join(keys, match, "left_semi")
+    winners = keep_first(touched.unionByName(incoming), ["order_id"], order)
+    return untouched.unionByName(winners)

@@ -15,6 +15,7 @@ The order of work is what makes a refresh safe to rerun:
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,12 +69,16 @@ def gold_tables(
 
 def write_gold(spark: SparkSession, silver: DataFrame, lake_dir: str, with_dimensions: bool = True,
                publish_names: bool = True, order: Sequence[str] = ARRIVAL_ORDER) -> list[tuple[str, int]]:
-    counts = []
-    for name, df in gold_tables(silver, with_dimensions, order).items():
-        path = f"{lake_dir}/{name}"
-        counts.append((name, write_parquet(df, path)))
-        if publish_names and name in PUBLISHED:
-            publish(spark, name, path)
+    """Writes the gold tables. They are independent Spark jobs over the written
+    silver, so they are submitted together and share the cluster's cores."""
+    tables = gold_tables(silver, with_dimensions, order)
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(write_parquet, df, f"{lake_dir}/{name}") for name, df in tables.items()}
+        counts = [(name, futures[name].result()) for name in tables]
+    if publish_names:
+        for name in tables:
+            if name in PUBLISHED:
+                publish(spark, name, f"{lake_dir}/{name}")
     return counts
 
 
