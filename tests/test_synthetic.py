@@ -1,0 +1,33 @@
+"""The synthetic generator: shape of the sample orders, independent of partitioning."""
+
+from datetime import date
+
+from pyspark.sql import functions as F
+
+from salesmart.operators import dimensions, kpis
+from salesmart.operators.silver import silver_with_lineage
+from salesmart.sources.synthetic import CATEGORIES, REGIONS, synthetic_sales
+
+
+def test_shape_of_1500_orders(spark):
+    df = synthetic_sales(spark, 1500, seed=1)
+    silver = silver_with_lineage(df)
+    assert silver.count() == 1500
+    assert df.select("customer_id").distinct().count() == 300
+    assert df.select("product_id").distinct().count() == 120
+    dates = [r["order_date"] for r in dimensions.dim_date(silver).orderBy("order_date").collect()]
+    assert len(dates) == 90 and dates[0] == date(2026, 1, 1) and dates[-1] == date(2026, 3, 31)
+    assert kpis.repeat_customer_pct(silver).collect()[0]["repeat_customer_pct"] == 100.0
+    stats = silver.agg(F.min("sales"), F.max("sales"), F.min("quantity"), F.max("quantity")).collect()[0]
+    assert 100 <= stats[0] and stats[1] <= 2000 and 1 <= stats[2] and stats[3] <= 5
+    assert {r["region"] for r in df.select("region").distinct().collect()} <= set(REGIONS)
+    pairs = {(r["category"], r["sub_category"]) for r in df.select("category", "sub_category").distinct().collect()}
+    assert all(sub in CATEGORIES[cat] for cat, sub in pairs)
+    ratio = silver.select((F.col("profit") / F.col("sales")).alias("r")).agg(F.min("r"), F.max("r")).collect()[0]
+    assert 0.079 <= float(ratio[0]) and float(ratio[1]) <= 0.221
+
+
+def test_same_rows_for_any_partitioning(spark):
+    a = sorted(map(tuple, synthetic_sales(spark, 500, seed=3, partitions=1).collect()), key=repr)
+    b = sorted(map(tuple, synthetic_sales(spark, 500, seed=3, partitions=7).collect()), key=repr)
+    assert a == b
