@@ -210,12 +210,16 @@ def churn_risk(silver: DataFrame, as_of=None, days: tuple[int, int] = (30, 90))
     subquery (one value), never by collecting rows. Over days[1] days is High,
     over days[0] Medium, else Low. Customers with only undated orders are absent.
     """
-    dated = silver.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
-    last = dated.groupBy("customer_id").agg(F.max("order_date").alias("last_order_date"))
+    # Rows without a customer form one group here, so that the latest date of
+    # all silver rows is the maximum over this aggregate: the reference date is
+    # a scalar subquery over the same plan, whose shuffle Spark reuses.
+    dated = silver.where(F.col("order_date").isNotNull())
+    per_customer = dated.groupBy("customer_id").agg(F.max("order_date").alias("last_order_date"))
     if as_of is None:
-        ref = silver.select(F.max("order_date")).scalar()
+        ref = per_customer.select(F.max("last_order_date")).scalar()
     else:
         ref = F.lit(as_of).cast("date")
+    last = per_customer.where(F.col("customer_id").isNotNull())
     since = F.datediff(ref, F.col("last_order_date"))
     medium, high = days
     return last.withColumn("days_since", since.cast("int")).withColumn(

@@ -19,6 +19,7 @@ from salesmart.operators import audit, dimensions, kpis, quality, star
 from salesmart.operators.dedup import dedup_orders as _dedup
 from salesmart.operators.silver import silver_with_lineage
 from salesmart.schemas import ARRIVAL_ORDER, SILVER_COLUMNS
+from salesmart.plans.storage import input_key, job_dir, write_parquet
 from salesmart.sources.tables import read_feed
 
 FEED = "txn_feed"
@@ -345,8 +346,15 @@ FROM (SELECT region, arg_min(received_at, (received_at, src_file, src_row)) AS r
 
 
 def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table joined to the default keyed dimensions."""
-    return star.star_view_from_silver(silver(spark, data_dir))
+    """The fact table joined to the default keyed dimensions.
+
+    The fact table and all four dimensions come from silver, so silver is
+    written once to the lake and read back: the deduplication runs once instead
+    of once per dimension.
+    """
+    path = f"{job_dir(spark, 'star_view')}/{input_key(data_dir)}/silver_sales"
+    write_parquet(silver(spark, data_dir), path)
+    return star.star_view_from_silver(spark.read.parquet(path))
 
 
 STAR_VIEW_SQL = _with_silver(
