@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.cleaning import is_missing, parse_iso_date, parse_plain_decimal
@@ -83,3 +83,56 @@ def coercion_report(kept: DataFrame) -> DataFrame:
         "unparseable",
         (F.col("missing") + F.col("unparseable")).alias("replaced"),
     )
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def late_arrivals(feed: DataFrame, late_after_days: int = 2) -> DataFrame:
+    """Feed latency per received day (UTC), over every delivered record.
+
+    records: records received that day; dated_records: those with a valid order
+    date; late_records: dated records received more than ``late_after_days``
+    days after their order date; max_delay_days: the longest such delay.
+    """
+    received = utc_date(F.col("received_at"))
+    ordered = parse_iso_date(F.col("order_date"))
+    delay = F.datediff(received, ordered)
+    return (
+        feed.select(received.alias("received_date"), delay.alias("_delay"))
+        .groupBy("received_date")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count("_delay").alias("dated_records"),
+            F.count_if(F.col("_delay") > late_after_days).alias("late_records"),
+            F.max("_delay").cast("int").alias("max_delay_days"),
+        )
+    )
+
+
+def region_variants(silver: DataFrame) -> DataFrame:
+    """Region text variants that normalise to the same region.
+
+    One row per non-null region value: region_key is the value trimmed and
+    lower-cased; rows counts silver rows with that exact value; variants counts
+    the distinct values sharing its key; canonical marks the most frequent value
+    of each key (ties to the smaller value by code point). Two aggregation
+    levels over one row per region value, so the second step is tiny.
+    """
+    per_value = (
+        silver.where(F.col("region").isNotNull())
+        .groupBy("region")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("region_key", F.lower(F.trim(F.col("region"))))
+    )
+    by_key = Window.partitionBy("region_key")
+    best = Window.partitionBy("region_key").orderBy(F.col("rows").desc(), F.col("region").asc())
+    return per_value.select(
+        "region_key",
+        "region",
+        "rows",
+        F.count(F.lit(1)).over(by_key).alias("variants"),
+        (F.row_number().over(best) == 1).alias("canonical"),
+    )

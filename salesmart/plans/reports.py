@@ -718,3 +718,43 @@ SELECT order_date, CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_d
 FROM silver GROUP BY order_date
 """
 )
+
+
+
+# ---------------------------------------------------------------- feed quality
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per received day and how many landed over two days after their order date."""
+    return audit.late_arrivals(feed(spark, data_dir), 2)
+
+
+LATE_ARRIVAL_REPORT_SQL = r"""
+WITH r AS (
+    SELECT CAST(timezone('UTC', received_at) AS DATE) AS received_date,
+           CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END AS d
+    FROM txn_feed
+)
+SELECT received_date, CAST(count(*) AS BIGINT) AS records, CAST(count(d) AS BIGINT) AS dated_records,
+       CAST(count(*) FILTER (WHERE date_diff('day', d, received_date) > 2) AS BIGINT) AS late_records,
+       CAST(max(date_diff('day', d, received_date)) AS INTEGER) AS max_delay_days
+FROM r GROUP BY received_date
+"""
+
+
+def region_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver region values grouped by their trimmed, lower-cased form."""
+    return audit.region_variants(silver(spark, data_dir))
+
+
+REGION_TEXT_VARIANTS_SQL = with_silver(
+    """
+, v AS (SELECT region, count(*) AS n, lower(trim(region)) AS region_key FROM silver
+        WHERE region IS NOT NULL GROUP BY region)
+SELECT region_key, region, CAST(n AS BIGINT) AS rows,
+       CAST(count(*) OVER (PARTITION BY region_key) AS BIGINT) AS variants,
+       row_number() OVER (PARTITION BY region_key ORDER BY n DESC, region) = 1 AS canonical
+FROM v
+"""
+)
