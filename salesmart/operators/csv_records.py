@@ -10,9 +10,9 @@ file, line number and text.
 
 Every file may order its header differently, so each file's header is parsed
 once into the position of every expected column, and data lines pick their
-values by those positions. The header table has one row per file; the join that
-attaches it to the lines is left to adaptive execution, which broadcasts it at
-run time when its measured size allows and otherwise splits skewed files.
+values by those positions. The header table has one row per file; the caller
+broadcasts it when the file count (known from the file listing) is small, and
+otherwise the join is left to adaptive execution, which splits oversized files.
 """
 
 from __future__ import annotations
@@ -79,12 +79,15 @@ def file_headers(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> Data
 
 
 def split_records(
-    lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS
+    lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS, broadcast_headers: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Splits data lines into (records, quarantine).
 
     records: file_name, line_no and the text of each column, bound by the file's
     header names. quarantine: file_name, line_no and line of malformed lines.
+    ``broadcast_headers`` should be set only when the number of files is known
+    to be small (one header row per file is broadcast); otherwise the join is a
+    shuffle on file_name and adaptive execution splits an oversized file.
     """
     width = len(columns)
     data = clean_lines(lines).where((F.col("line_no") > 1) & (F.col("text") != ""))
@@ -93,6 +96,8 @@ def split_records(
     quarantine = parsed.where(malformed).select("file_name", "line_no", "line")
 
     headers = file_headers(lines, columns).select("file_name", *[f"_pos_{c}" for c in columns])
+    if broadcast_headers:
+        headers = F.broadcast(headers)
     good = parsed.where(~malformed).join(headers, "file_name", "left")
     values = F.array(*[F.col("_r")[f"_c{i}"] for i in range(width)])
     bound = {

@@ -14,19 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import csv_records
+from salesmart.plans.files import MAX_BROADCAST_FILES
 from salesmart.plans.storage import input_key, job_dir
 from salesmart.sources.landing import file_columns, number_lines, relative_name
 from salesmart.streaming.common import append_batch, run_available_now
 
 
-def _ingest_batch(landing_dir: str, bronze_dir: str, quarantine_dir: str):
+def _ingest_batch(landing_dir: str, bronze_dir: str, quarantine_dir: str, broadcast_headers: bool):
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             numbered = number_lines(batch.withColumn("_seq", F.monotonically_increasing_id())).select(
                 relative_name(F.col("_path"), landing_dir).alias("file_name"), "line_no", "line"
             )
-            records, quarantine = csv_records.split_records(numbered)
+            records, quarantine = csv_records.split_records(numbered, broadcast_headers=broadcast_headers)
             stamped = records.withColumn("ingestion_ts", F.current_timestamp())
             append_batch(stamped, bronze_dir, batch_id)
             append_batch(quarantine, quarantine_dir, batch_id)
@@ -55,7 +56,10 @@ def start_csv_stream(
     )
     writer = (
         file_columns(source)
-        .writeStream.foreachBatch(_ingest_batch(landing_dir, bronze_dir, quarantine_dir))
+        # A micro-batch holds at most files_per_batch files, so that bounds the headers broadcast.
+        .writeStream.foreachBatch(
+            _ingest_batch(landing_dir, bronze_dir, quarantine_dir, files_per_batch <= MAX_BROADCAST_FILES)
+        )
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
