@@ -55,9 +55,14 @@ def parse_whole_number(c: Column | str) -> Column:
 
 
 def parse_iso_date(c: Column | str) -> Column:
-    """Text to date when it is a valid calendar date written yyyy-MM-dd, else null."""
+    """Text to date when it is a valid calendar date written yyyy-MM-dd, else null.
+
+    The Gregorian calendar has no year 0, so '0000-...' is not a date (it would
+    also be unreadable for clients whose dates start at year 1).
+    """
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    valid = c.rlike(ISO_DATE_PATTERN) & ~c.startswith("0000")
+    return F.when(valid, F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def revenue(sales: Column | str, quantity: Column | str) -> Column:

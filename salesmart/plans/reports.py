@@ -50,7 +50,7 @@ typed AS (
                       THEN TRY_CAST(sales AS DECIMAL(18,2)) END, CAST(0 AS DECIMAL(18,2))) AS s,
         COALESCE(CASE WHEN regexp_full_match(profit, '-?[0-9]+(\.[0-9]+)?')
                       THEN TRY_CAST(profit AS DECIMAL(18,2)) END, CAST(0 AS DECIMAL(18,2))) AS p,
-        CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+        CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND NOT starts_with(order_date, '0000')
              THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END AS d
     FROM kept
 ),
@@ -72,7 +72,6 @@ def with_silver(body: str, source: str = "txn_feed") -> str:
     return "WITH " + cte.strip() + "\n" + body.strip() + "\n"
 
 
-_with_silver = with_silver
 
 
 # ---------------------------------------------------------------- bronze and silver
@@ -96,7 +95,7 @@ def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver(spark, data_dir).select(*SILVER_COLUMNS)
 
 
-SILVER_SALES_SQL = _with_silver(
+SILVER_SALES_SQL = with_silver(
     """
 SELECT order_id, customer_id, product_id, region, order_date, quantity, sales, profit,
        category, sub_category, received_at, revenue, customer_segment
@@ -126,7 +125,7 @@ vals AS (
     SELECT 'profit', profit, regexp_full_match(profit, '-?[0-9]+(\.[0-9]+)?')
            AND TRY_CAST(profit AS DECIMAL(18,2)) IS NOT NULL FROM kept
     UNION ALL
-    SELECT 'order_date', order_date, regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    SELECT 'order_date', order_date, regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND NOT starts_with(order_date, '0000')
            AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL FROM kept
 )
 SELECT "column", CAST(count(*) AS BIGINT) AS "rows",
@@ -166,7 +165,7 @@ def quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_gates(silver(spark, data_dir))
 
 
-QUALITY_GATES_SQL = _with_silver(
+QUALITY_GATES_SQL = with_silver(
     """
 SELECT 'min_rows' AS "check", CAST(count(*) AS DECIMAL(38,2)) AS observed,
        CAST(1000 AS DECIMAL(38,2)) AS threshold, count(*) >= 1000 AS passed FROM silver
@@ -191,7 +190,7 @@ def preview_limit(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     )
 
 
-PREVIEW_LIMIT_SQL = _with_silver(
+PREVIEW_LIMIT_SQL = with_silver(
     """
 SELECT CAST(row_number() OVER (ORDER BY received_at, src_file, src_row) AS INTEGER) AS position,
        order_id, customer_id, product_id, region, order_date, sales, profit, revenue
@@ -210,7 +209,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_sales(silver(spark, data_dir))
 
 
-FACT_SALES_SQL = _with_silver(
+FACT_SALES_SQL = with_silver(
     """
 SELECT order_id, customer_id, product_id, region, order_date, quantity, sales, profit, revenue
 FROM silver
@@ -223,7 +222,7 @@ def dim_customer_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_customer(silver(spark, data_dir), "distinct")
 
 
-DIM_CUSTOMER_DISTINCT_SQL = _with_silver("SELECT DISTINCT customer_id, customer_segment FROM silver")
+DIM_CUSTOMER_DISTINCT_SQL = with_silver("SELECT DISTINCT customer_id, customer_segment FROM silver")
 
 
 def dim_customer_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +230,7 @@ def dim_customer_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_customer(silver(spark, data_dir), "first")
 
 
-DIM_CUSTOMER_FIRST_SQL = _with_silver(
+DIM_CUSTOMER_FIRST_SQL = with_silver(
     """
 SELECT customer_id, customer_segment FROM silver
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY received_at, src_file, src_row) = 1
@@ -244,7 +243,7 @@ def dim_customer_last(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_customer(silver(spark, data_dir), "last")
 
 
-DIM_CUSTOMER_LAST_SQL = _with_silver(
+DIM_CUSTOMER_LAST_SQL = with_silver(
     """
 SELECT customer_id, customer_segment FROM silver
 QUALIFY row_number() OVER (PARTITION BY customer_id
@@ -258,7 +257,7 @@ def dim_product_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_product(silver(spark, data_dir), "distinct")
 
 
-DIM_PRODUCT_DISTINCT_SQL = _with_silver("SELECT DISTINCT product_id, category, sub_category FROM silver")
+DIM_PRODUCT_DISTINCT_SQL = with_silver("SELECT DISTINCT product_id, category, sub_category FROM silver")
 
 
 def dim_product_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +265,7 @@ def dim_product_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_product(silver(spark, data_dir), "first")
 
 
-DIM_PRODUCT_FIRST_SQL = _with_silver(
+DIM_PRODUCT_FIRST_SQL = with_silver(
     """
 SELECT product_id, category, sub_category FROM silver
 QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY received_at, src_file, src_row) = 1
@@ -279,7 +278,7 @@ def dim_product_last(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_product(silver(spark, data_dir), "last")
 
 
-DIM_PRODUCT_LAST_SQL = _with_silver(
+DIM_PRODUCT_LAST_SQL = with_silver(
     """
 SELECT product_id, category, sub_category FROM silver
 QUALIFY row_number() OVER (PARTITION BY product_id
@@ -293,7 +292,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_date(silver(spark, data_dir))
 
 
-DIM_DATE_SQL = _with_silver(
+DIM_DATE_SQL = with_silver(
     """
 SELECT order_date, CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
        CAST(day(order_date) AS INTEGER) AS day, CAST(quarter(order_date) AS INTEGER) AS quarter
@@ -307,7 +306,7 @@ def dim_date_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_date_text(silver(spark, data_dir))
 
 
-DIM_DATE_TEXT_SQL = _with_silver(
+DIM_DATE_TEXT_SQL = with_silver(
     """
 SELECT order_date, strftime(order_date, '%Y') AS year, strftime(order_date, '%m') AS month,
        strftime(order_date, '%d') AS day
@@ -321,7 +320,7 @@ def dim_region_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_region_sorted(silver(spark, data_dir))
 
 
-DIM_REGION_SORTED_SQL = _with_silver(
+DIM_REGION_SORTED_SQL = with_silver(
     """
 SELECT region, CAST(row_number() OVER (ORDER BY region ASC NULLS LAST) AS INTEGER) AS region_id
 FROM (SELECT DISTINCT region FROM silver)
@@ -334,7 +333,7 @@ def dim_region_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_region_first_seen(silver(spark, data_dir))
 
 
-DIM_REGION_FIRST_SEEN_SQL = _with_silver(
+DIM_REGION_FIRST_SEEN_SQL = with_silver(
     """
 SELECT region, CAST(row_number() OVER (ORDER BY r, f, s) AS INTEGER) AS region_id
 FROM (SELECT region, arg_min(received_at, (received_at, src_file, src_row)) AS r,
@@ -357,7 +356,7 @@ def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.star_view_from_silver(spark.read.parquet(path))
 
 
-STAR_VIEW_SQL = _with_silver(
+STAR_VIEW_SQL = with_silver(
     """
 , dc AS (SELECT customer_id, customer_segment FROM silver
          QUALIFY row_number() OVER (PARTITION BY customer_id
@@ -394,7 +393,7 @@ def kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.kpi_dashboard(silver(spark, data_dir))
 
 
-KPI_DASHBOARD_SQL = _with_silver(_DASHBOARD_SELECT.format(where=""))
+KPI_DASHBOARD_SQL = with_silver(_DASHBOARD_SELECT.format(where=""))
 
 
 def kpi_dashboard_known_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,7 +401,7 @@ def kpi_dashboard_known_regions(spark: SparkSession, data_dir: str) -> DataFrame
     return kpis.kpi_dashboard(silver(spark, data_dir), drop_null_region=True)
 
 
-KPI_DASHBOARD_KNOWN_REGIONS_SQL = _with_silver(_DASHBOARD_SELECT.format(where="WHERE region IS NOT NULL"))
+KPI_DASHBOARD_KNOWN_REGIONS_SQL = with_silver(_DASHBOARD_SELECT.format(where="WHERE region IS NOT NULL"))
 
 
 def kpi_total_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,7 +409,7 @@ def kpi_total_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.total_sales(silver(spark, data_dir))
 
 
-KPI_TOTAL_SALES_SQL = _with_silver(
+KPI_TOTAL_SALES_SQL = with_silver(
     "SELECT sum(sales) AS total_sales, CAST(count(*) AS BIGINT) AS orders FROM silver"
 )
 
@@ -427,7 +426,7 @@ FROM per {group}
 
 def _repeat_sql(keys: str, extra: str = "") -> str:
     group = f"GROUP BY {keys.rstrip(', ')}" if keys else ""
-    return _with_silver(_REPEAT_SQL.format(keys=keys, extra=extra, group=group))
+    return with_silver(_REPEAT_SQL.format(keys=keys, extra=extra, group=group))
 
 
 def kpi_repeat_customer_pct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,7 +451,7 @@ def kpi_repeat_customer_pct_by_year(spark: SparkSession, data_dir: str) -> DataF
     return kpis.repeat_customer_pct(s.withColumn("year", F.year("order_date")), ["year"])
 
 
-KPI_REPEAT_CUSTOMER_PCT_BY_YEAR_SQL = _with_silver(
+KPI_REPEAT_CUSTOMER_PCT_BY_YEAR_SQL = with_silver(
     """
 , per AS (SELECT CAST(year(order_date) AS INTEGER) AS year, customer_id, count(*) AS n FROM silver
           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2)
@@ -469,7 +468,7 @@ def kpi_avg_basket_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.avg_basket_size(silver(spark, data_dir))
 
 
-KPI_AVG_BASKET_SIZE_SQL = _with_silver(
+KPI_AVG_BASKET_SIZE_SQL = with_silver(
     """
 SELECT sum(quantity) AS units, CAST(count(*) AS BIGINT) AS orders,
        CASE WHEN count(*) <> 0 THEN CAST(sum(quantity) AS DOUBLE) / count(*) END AS avg_basket_size
@@ -483,7 +482,7 @@ def kpi_avg_basket_size_by_region(spark: SparkSession, data_dir: str) -> DataFra
     return kpis.avg_basket_size(silver(spark, data_dir), ["region"])
 
 
-KPI_AVG_BASKET_SIZE_BY_REGION_SQL = _with_silver(
+KPI_AVG_BASKET_SIZE_BY_REGION_SQL = with_silver(
     """
 SELECT region, sum(quantity) AS units, CAST(count(*) AS BIGINT) AS orders,
        CAST(sum(quantity) AS DOUBLE) / count(*) AS avg_basket_size
@@ -497,7 +496,7 @@ def kpi_revenue_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.revenue_per_order(silver(spark, data_dir))
 
 
-KPI_REVENUE_PER_ORDER_SQL = _with_silver(
+KPI_REVENUE_PER_ORDER_SQL = with_silver(
     """
 SELECT sum(revenue) AS total_revenue, CAST(count(*) AS BIGINT) AS orders,
        CASE WHEN count(*) <> 0 THEN CAST(sum(revenue) AS DOUBLE) / count(*) END AS revenue_per_order
@@ -511,7 +510,7 @@ def kpi_revenue_per_order_by_region(spark: SparkSession, data_dir: str) -> DataF
     return kpis.revenue_per_order(silver(spark, data_dir), ["region"])
 
 
-KPI_REVENUE_PER_ORDER_BY_REGION_SQL = _with_silver(
+KPI_REVENUE_PER_ORDER_BY_REGION_SQL = with_silver(
     """
 SELECT region, sum(revenue) AS total_revenue, CAST(count(*) AS BIGINT) AS orders,
        CAST(sum(revenue) AS DOUBLE) / count(*) AS revenue_per_order
@@ -525,7 +524,7 @@ def kpi_region_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.region_profitability(silver(spark, data_dir))
 
 
-KPI_REGION_PROFITABILITY_SQL = _with_silver(
+KPI_REGION_PROFITABILITY_SQL = with_silver(
     """
 SELECT region, sum(sales) AS total_sales, sum(profit) AS total_profit,
        CASE WHEN sum(sales) <> 0 THEN CAST(sum(profit) AS DOUBLE) / CAST(sum(sales) AS DOUBLE) END AS margin
@@ -539,7 +538,7 @@ def kpi_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.segment_summary(silver(spark, data_dir))
 
 
-KPI_SEGMENT_SUMMARY_SQL = _with_silver(
+KPI_SEGMENT_SUMMARY_SQL = with_silver(
     """
 SELECT customer_segment, CAST(count(*) AS BIGINT) AS orders,
        CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, sum(revenue) AS total_revenue
@@ -558,7 +557,7 @@ def region_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.region_sales_share(silver(spark, data_dir))
 
 
-REGION_SALES_SHARE_SQL = _with_silver(
+REGION_SALES_SHARE_SQL = with_silver(
     """
 , per AS (SELECT region, sum(sales) AS total_sales FROM silver GROUP BY region)
 SELECT region, total_sales,
@@ -585,7 +584,7 @@ def kpi_regional_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.regional_growth(silver(spark, data_dir))
 
 
-KPI_REGIONAL_GROWTH_SQL = _with_silver(_GROWTH_SQL.format(unit="month", col="month", months=1))
+KPI_REGIONAL_GROWTH_SQL = with_silver(_GROWTH_SQL.format(unit="month", col="month", months=1))
 
 
 def kpi_regional_growth_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -593,7 +592,7 @@ def kpi_regional_growth_quarterly(spark: SparkSession, data_dir: str) -> DataFra
     return kpis.regional_growth_quarterly(silver(spark, data_dir))
 
 
-KPI_REGIONAL_GROWTH_QUARTERLY_SQL = _with_silver(
+KPI_REGIONAL_GROWTH_QUARTERLY_SQL = with_silver(
     _GROWTH_SQL.format(unit="quarter", col="quarter_start", months=3)
 )
 
@@ -603,7 +602,7 @@ def kpi_top_product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.top_product_margin(silver(spark, data_dir), 10)
 
 
-KPI_TOP_PRODUCT_MARGIN_SQL = _with_silver(
+KPI_TOP_PRODUCT_MARGIN_SQL = with_silver(
     """
 , per AS (SELECT product_id, sum(sales) AS total_sales, sum(profit) AS total_profit FROM silver
           WHERE product_id IS NOT NULL GROUP BY product_id HAVING sum(sales) > 0)
@@ -623,7 +622,7 @@ def kpi_top_product_margin_by_region(spark: SparkSession, data_dir: str) -> Data
     return kpis.top_product_margin_by_region(silver(spark, data_dir), 5)
 
 
-KPI_TOP_PRODUCT_MARGIN_BY_REGION_SQL = _with_silver(
+KPI_TOP_PRODUCT_MARGIN_BY_REGION_SQL = with_silver(
     """
 , per AS (SELECT region, product_id, sum(sales) AS total_sales, sum(profit) AS total_profit FROM silver
           WHERE product_id IS NOT NULL GROUP BY region, product_id HAVING sum(sales) > 0),
@@ -651,7 +650,7 @@ banded AS (SELECT customer_id, last_order_date,
            FROM last)
 """
 
-KPI_CHURN_RISK_SQL = _with_silver(
+KPI_CHURN_RISK_SQL = with_silver(
     _CHURN_CTE
     + """
 SELECT customer_id, last_order_date, days_since,
@@ -666,7 +665,7 @@ def kpi_churn_risk_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.churn_risk_mix(silver(spark, data_dir))
 
 
-KPI_CHURN_RISK_MIX_SQL = _with_silver(
+KPI_CHURN_RISK_MIX_SQL = with_silver(
     _CHURN_CTE
     + """
 SELECT CASE WHEN days_since > 90 THEN 'High' WHEN days_since > 30 THEN 'Medium' ELSE 'Low' END AS churn_risk,
@@ -681,7 +680,7 @@ def kpi_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.sales_by_month(silver(spark, data_dir))
 
 
-KPI_SALES_BY_MONTH_SQL = _with_silver(
+KPI_SALES_BY_MONTH_SQL = with_silver(
     """
 SELECT region, CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
        sum(sales) AS total_sales, CAST(count(*) AS BIGINT) AS orders,
@@ -696,7 +695,7 @@ def kpi_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.sales_by_category(silver(spark, data_dir))
 
 
-KPI_SALES_BY_CATEGORY_SQL = _with_silver(
+KPI_SALES_BY_CATEGORY_SQL = with_silver(
     """
 SELECT category, sub_category, sum(sales) AS total_sales, sum(profit) AS total_profit,
        sum(revenue) AS total_revenue, CAST(count(*) AS BIGINT) AS orders
@@ -710,7 +709,7 @@ def kpi_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.daily_sales(silver(spark, data_dir))
 
 
-KPI_DAILY_SALES_SQL = _with_silver(
+KPI_DAILY_SALES_SQL = with_silver(
     """
 SELECT order_date, CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
        CAST(day(order_date) AS INTEGER) AS day, CAST(quarter(order_date) AS INTEGER) AS quarter,
@@ -732,7 +731,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_ARRIVAL_REPORT_SQL = r"""
 WITH r AS (
     SELECT CAST(timezone('UTC', received_at) AS DATE) AS received_date,
-           CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND NOT starts_with(order_date, '0000')
                 THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END AS d
     FROM txn_feed
 )

@@ -147,3 +147,16 @@ def test_audits(spark):
     assert report["quantity"]["missing"] == 1 and report["quantity"]["unparseable"] == 1
     assert report["sales"]["unparseable"] == 2 and report["profit"]["missing"] == 1
     assert report["order_date"]["unparseable"] == 3 and report["order_date"]["rows"] == 9
+
+
+def test_parsing_rules(spark):
+    from salesmart.functions.cleaning import parse_iso_date, parse_plain_decimal
+
+    dates = ["2024-02-29", "2023-02-29", "0000-01-01", "0001-01-01", "2026-1-05", "2026-01-05 ", None]
+    got = [r[0] for r in spark.createDataFrame([(d,) for d in dates], "v string")
+           .select(parse_iso_date("v").cast("string")).collect()]
+    assert got == ["2024-02-29", None, None, "0001-01-01", None, None, None]
+    nums = ["00012.5", "-0.005", "1.", ".5", "1e5", "+3", " 7", "99999999999999999", "9999999999999999.99"]
+    got = [r[0] for r in spark.createDataFrame([(n,) for n in nums], "v string")
+           .select(parse_plain_decimal("v").cast("string")).collect()]
+    assert got == ["12.50", "-0.01", None, None, None, None, None, None, "9999999999999999.99"]
