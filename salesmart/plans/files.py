@@ -86,6 +86,12 @@ def feed_header_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     return csv_records.header_report(read_lines(spark, landing_dir))
 
 
+def csv_scan_raw(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed records with every order column as raw text (bound by header name)."""
+    records, _ = landed_records(spark, landing_dir)
+    return records
+
+
 def csv_scan_typed(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Landed records with typed columns; unparseable values are null (no defaults)."""
     records, _ = landed_records(spark, landing_dir)

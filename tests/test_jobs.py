@@ -93,3 +93,9 @@ def test_bronze_rejects_missing_columns(spark, scratch):
 def test_load_time_is_one_value_per_run(spark, scratch):
     bronze, n = medallion.write_bronze(spark, feed_df(spark), scratch, RUN + timedelta(hours=1))
     assert n == 12 and bronze.select("ingestion_ts").distinct().count() == 1
+
+
+def test_empty_feed_fails_the_gates_before_gold(spark, scratch):
+    with pytest.raises(GateFailed):
+        medallion.refresh(spark, feed_df(spark, []), scratch, RUN, publish_names=False)
+    assert os.path.exists(f"{scratch}/silver_sales") and not os.path.exists(f"{scratch}/fact_sales")
