@@ -31,7 +31,7 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, data_root):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_churn_reference_date_is_a_scalar_subquery(spark, data_root):
+def test_churn_as_of_date_is_a_scalar_subquery(spark, data_root):
     text = plan(reports.kpi_churn_risk(spark, f"{data_root}/sf0.001"))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "Subquery" in text

@@ -1,4 +1,4 @@
-"""Every report equals its reference SQL run by DuckDB over the same tables."""
+"""Every report equals the same computation written in SQL and run by DuckDB over the same tables."""
 
 import pytest
 
