@@ -211,8 +211,10 @@ def churn_risk(silver: DataFrame, as_of=None, days: tuple[int, int] = (30, 90))
     over days[0] Medium, else Low. Customers with only undated orders are absent.
     """
     # Rows without a customer form one group here, so that the latest date of
-    # all silver rows is the maximum over this aggregate: the as-of date is
-    # a scalar subquery over the same plan, whose shuffle Spark reuses.
+    # all silver rows is the maximum over this aggregate; the as-of date is a
+    # scalar subquery over it, evaluated once and used as a constant. Over a
+    # written silver table this is one cheap extra scan; over a lazy silver it
+    # repeats the deduplication, which is why jobs read the written table.
     dated = silver.where(F.col("order_date").isNotNull())
     per_customer = dated.groupBy("customer_id").agg(F.max("order_date").alias("last_order_date"))
     if as_of is None:
