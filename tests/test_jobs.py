@@ -77,6 +77,7 @@ def test_single_csv_file(spark, scratch):
 
     dest = f"{scratch}/out/kpi.csv"
     exports.write_single_csv(spark, df, [F.asc_nulls_last("region")], dest)
+    exports.write_single_csv(spark, df, [F.asc_nulls_last("region")], dest)  # replaces the first export
     assert glob.glob(f"{scratch}/out/*") == [dest]
     text = open(dest, encoding="utf-8").read()
     assert text.split("\n") == ["region,v", '" North ",1.5', "East,", '"a,b",3.25', ",2.0", ""]
