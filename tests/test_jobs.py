@@ -100,3 +100,13 @@ def test_empty_feed_fails_the_gates_before_gold(spark, scratch):
     with pytest.raises(GateFailed):
         medallion.refresh(spark, feed_df(spark, []), scratch, RUN, publish_names=False)
     assert os.path.exists(f"{scratch}/silver_sales") and not os.path.exists(f"{scratch}/fact_sales")
+
+
+def test_kpi_refresh_writes_every_kpi_from_written_silver(spark, data_root):
+    from salesmart.plans import kpi_refresh
+    from tests.helpers import assert_same_rows, duck
+
+    data_dir = f"{data_root}/odd"
+    got = kpi_refresh.kpi_refresh(spark, data_dir).collect()
+    assert [r["table"] for r in got] == kpi_refresh.KPI_TABLES
+    assert_same_rows(got, duck(data_dir).execute(kpi_refresh.KPI_REFRESH_SQL).fetchall())
