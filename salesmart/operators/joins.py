@@ -1,0 +1,68 @@
+"""Left joins of a large fact table to a keyed dimension, safe for hot keys.
+
+The dimension holds one row per key (a null key is one member and matches
+null fact keys), so the join neither drops nor multiplies fact rows. The plan
+depends on the dimension's size, which is counted first:
+
+* up to ``max_broadcast_rows`` rows it is broadcast and the fact table is not
+  shuffled at all;
+* beyond that both sides are shuffled on the key. A key holding more than
+  ``hot_rows`` fact rows (the guest customer, say) would put all of them in one
+  task, so such keys are found by an exact count, and their fact rows are
+  spread over ``salts`` tasks by a hash of the row, while their single
+  dimension row is copied to each of those tasks. The hot keys number at most
+  (fact rows / hot_rows), so that list is small enough to broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 2_000_000
+HOT_ROWS = 1_000_000
+SALTS = 64
+
+
+def _null_safe_join(fact: DataFrame, dim: DataFrame, key: str, extra: list[str] = ()) -> DataFrame:
+    d = dim.withColumnRenamed(key, "_dim_key")
+    cond = fact[key].eqNullSafe(d["_dim_key"])
+    for c in extra:
+        cond = cond & (fact[c] == d[f"_dim_{c}"])
+    out = fact.join(d, cond, "left").drop("_dim_key")
+    return out.drop(*[f"_dim_{c}" for c in extra])
+
+
+def lookup_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    hot_rows: int = HOT_ROWS,
+    salts: int = SALTS,
+    counts_from: DataFrame | None = None,
+) -> DataFrame:
+    """``fact`` left-joined to the keyed ``dim`` on ``key``, one row per fact row.
+
+    ``counts_from`` is a cheaper table with the same key column and row count
+    than ``fact`` (the fact table before earlier joins), used to find hot keys.
+    """
+    if dim.count() <= max_broadcast_rows:
+        return _null_safe_join(fact, F.broadcast(dim), key)
+
+    base = counts_from if counts_from is not None else fact
+    counts = base.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > hot_rows).select(F.col(key).alias("_hot_key"), F.lit(True).alias("_hot"))
+    hot = F.broadcast(hot)
+
+    flagged = fact.join(hot, fact[key].eqNullSafe(hot["_hot_key"]), "left").drop("_hot_key")
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    salted_fact = flagged.withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    ).drop("_hot")
+
+    dim_flagged = dim.join(hot, dim[key].eqNullSafe(hot["_hot_key"]), "left").drop("_hot_key")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim_flagged.withColumn("_dim__salt", F.explode(copies)).drop("_hot")
+
+    return _null_safe_join(salted_fact, salted_dim, key, ["_salt"]).drop("_salt")
