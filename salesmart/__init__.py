@@ -13,4 +13,8 @@ Every transformation is a plain ``DataFrame -> DataFrame`` function built from
 Spark's own expressions, so Catalyst plans, prunes and pushes down the whole job.
 """
 
-__all__ = ["schemas"]
+# Bumped whenever a cleaning or dedup rule changes: streaming state and landed
+# outputs are kept per version, so a new rule set never resumes old state.
+__version__ = "0.2.0"
+
+__all__ = ["schemas", "__version__"]

@@ -36,8 +36,15 @@ def job_dir(spark: SparkSession, job: str) -> str:
 
 
 def input_key(path: str) -> str:
-    """A short stable key of an input folder, to keep per-input state apart."""
-    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    """A short stable key of an input folder and this library version.
+
+    It keeps per-input state (stream checkpoints, tables they feed) apart, and
+    a new version of the rules starts from fresh state.
+    """
+    from salesmart import __version__
+
+    text = f"{path.rstrip('/')}|{__version__}"
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
