@@ -110,3 +110,12 @@ def test_kpi_refresh_writes_every_kpi_from_written_silver(spark, data_root):
     got = kpi_refresh.kpi_refresh(spark, data_dir).collect()
     assert [r["table"] for r in got] == kpi_refresh.KPI_TABLES
     assert_same_rows(got, duck(data_dir).execute(kpi_refresh.KPI_REFRESH_SQL).fetchall())
+
+
+def test_published_tables_read_back_by_name(spark, scratch):
+    medallion.refresh(spark, feed_df(spark), scratch, RUN, min_rows=5)
+    for name in medallion.PUBLISHED:
+        by_name = spark.table(name)
+        by_path = spark.read.parquet(f"{scratch}/{name}")
+        assert by_name.schema == by_path.schema
+        assert sorted(map(tuple, by_name.collect()), key=repr) == sorted(map(tuple, by_path.collect()), key=repr)
