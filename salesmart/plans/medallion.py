@@ -24,7 +24,7 @@ from salesmart.operators import dimensions, kpis, star
 from salesmart.operators.quality import MIN_ROWS, enforce_gates
 from salesmart.operators.silver import add_load_time, silver_with_lineage
 from salesmart.plans.reports import with_silver
-from salesmart.plans.storage import job_dir, publish, write_parquet, written_tables
+from salesmart.plans.storage import job_dir, publish, spread_narrow, write_parquet, written_tables
 from salesmart.schemas import ARRIVAL_ORDER
 from salesmart.sources.tables import check_raw_columns, read_feed
 
@@ -40,7 +40,7 @@ def run_time(run_ts: datetime | None = None) -> datetime:
 
 def write_bronze(spark: SparkSession, raw: DataFrame, lake_dir: str, run_ts: datetime) -> tuple[DataFrame, int]:
     """Checks the raw columns, stamps the load time and writes bronze."""
-    rows = write_parquet(add_load_time(check_raw_columns(raw), run_ts), f"{lake_dir}/{BRONZE}")
+    rows = write_parquet(spread_narrow(add_load_time(check_raw_columns(raw), run_ts)), f"{lake_dir}/{BRONZE}")
     return spark.read.parquet(f"{lake_dir}/{BRONZE}"), rows
 
 
@@ -96,7 +96,7 @@ def build_layers(
 
     Returns one (table, rows) row per written table.
     """
-    n_bronze = write_parquet(bronze_rows, f"{lake_dir}/{BRONZE}")
+    n_bronze = write_parquet(spread_narrow(bronze_rows), f"{lake_dir}/{BRONZE}")
     bronze = spark.read.parquet(f"{lake_dir}/{BRONZE}")
     silver, n_silver = write_silver(spark, make_silver(bronze), lake_dir)
     if publish_names:

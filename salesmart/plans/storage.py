@@ -61,6 +61,20 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return int(obs.get["rows"])
 
 
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """Spreads ``df`` over the cluster's cores when it has fewer partitions.
+
+    A raw delivery can arrive as a single unsplittable file (one Parquet row
+    group); writing it from one task leaves every other core idle and yields
+    one file that every later scan reads in one task again. A wide input (the
+    normal case on a large feed) is returned as is, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def publish(spark: SparkSession, name: str, path: str) -> None:
     """Points the catalog table ``name`` at the Parquet folder ``path``.
 
