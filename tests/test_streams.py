@@ -6,6 +6,7 @@ import time
 from datetime import timedelta
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 
 from salesmart.operators import kpis
@@ -109,3 +110,32 @@ def test_csv_stream_processes_each_file_once(spark, scratch):
     records, quarantine = files.landed_records(spark, landing)
     assert sorted_rows(streamed) == sorted_rows(records)
     assert sorted_rows(spark.read.parquet(f"{out}/quarantine").drop("batch_id")) == sorted_rows(quarantine)
+
+
+def test_silver_stream_recovers_from_a_failure_inside_a_batch(spark, scratch, monkeypatch):
+    deliveries = made_up_deliveries(n_files=4, seed=11)
+    source = f"{scratch}/source"
+    silver_dir, kpi_dir, ckpt = f"{scratch}/silver", f"{scratch}/kpi", f"{scratch}/_checkpoint"
+    write_deliveries(source, deliveries)
+
+    real_update = feed_stream.SilverBatch._update_kpis
+    calls = {"n": 0}
+
+    def failing_update(self, new, batch_id):
+        # Fails once, in the third micro-batch, after its silver rows were written.
+        calls["n"] += 1
+        if calls["n"] == 3:
+            raise RuntimeError("simulated loss in the middle of a micro-batch")
+        return real_update(self, new, batch_id)
+
+    monkeypatch.setattr(feed_stream.SilverBatch, "_update_kpis", failing_update)
+    query = feed_stream.start_silver_stream(spark, source, silver_dir, ckpt, kpi_dir, files_per_batch=1)
+    with pytest.raises(Exception, match="simulated loss"):
+        query.awaitTermination()
+    monkeypatch.setattr(feed_stream.SilverBatch, "_update_kpis", real_update)
+    run_available_now(feed_stream.start_silver_stream(spark, source, silver_dir, ckpt, kpi_dir, files_per_batch=1))
+
+    everything = silver_with_lineage(feed_df(spark, [r for d in deliveries for r in d]))
+    streamed = spark.read.parquet(silver_dir).select(*SILVER_COLUMNS)
+    assert sorted_rows(streamed) == sorted_rows(everything.select(*SILVER_COLUMNS))
+    assert sorted_rows(spark.read.parquet(f"{kpi_dir}/table")) == sorted_rows(kpis.kpi_dashboard(everything))
