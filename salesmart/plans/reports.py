@@ -56,7 +56,8 @@ typed AS (
 ),
 silver AS (
     SELECT order_id, customer_id, product_id, region, d AS order_date,
-           q AS quantity, s AS sales, p AS profit, category, sub_category, received_at,
+           q AS quantity, s AS sales, p AS profit, category, sub_category,
+           timezone('UTC', received_at) AS received_at,
            TRY_CAST(CAST(s AS DECIMAL(38,2)) * q AS DECIMAL(18,2)) AS revenue,
            CASE WHEN s > 1000 THEN 'High Value' WHEN s > 500 THEN 'Medium Value'
                 ELSE 'Low Value' END AS customer_segment,
@@ -84,7 +85,7 @@ def dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEDUP_ORDERS_SQL = r"""
 SELECT order_id, customer_id, product_id, region, order_date, quantity, sales, profit,
-       category, sub_category, src_file, src_row, received_at
+       category, sub_category, src_file, src_row, timezone('UTC', received_at) AS received_at
 FROM txn_feed
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at, src_file, src_row) = 1
 """
@@ -150,8 +151,8 @@ SELECT order_id,
        CAST(count(*) AS BIGINT) AS copies,
        CAST(count(DISTINCT (order_id, customer_id, product_id, region, order_date, quantity, sales,
                             profit, category, sub_category)) AS BIGINT) AS versions,
-       min(received_at) AS first_received_at,
-       max(received_at) AS last_received_at,
+       timezone('UTC', min(received_at)) AS first_received_at,
+       timezone('UTC', max(received_at)) AS last_received_at,
        max(src_file) FILTER (WHERE rn = 1) AS kept_src_file,
        max(src_row) FILTER (WHERE rn = 1) AS kept_src_row
 FROM ranked
