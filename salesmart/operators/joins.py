@@ -41,13 +41,18 @@ def lookup_join(
     hot_rows: int = HOT_ROWS,
     salts: int = SALTS,
     counts_from: DataFrame | None = None,
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """``fact`` left-joined to the keyed ``dim`` on ``key``, one row per fact row.
 
     ``counts_from`` is a cheaper table with the same key column and row count
     than ``fact`` (the fact table before earlier joins), used to find hot keys.
+    ``dim_rows`` is the dimension's exact row count when the caller knows it
+    (see :func:`key_counts`); otherwise the dimension is counted here.
     """
-    if dim.count() <= max_broadcast_rows:
+    if dim_rows is None:
+        dim_rows = dim.count()
+    if dim_rows <= max_broadcast_rows:
         return _null_safe_join(fact, F.broadcast(dim), key)
 
     base = counts_from if counts_from is not None else fact
@@ -66,3 +71,18 @@ def lookup_join(
     salted_dim = dim_flagged.withColumn("_dim__salt", F.explode(copies)).drop("_hot")
 
     return _null_safe_join(salted_fact, salted_dim, key, ["_salt"]).drop("_salt")
+
+
+def key_counts(fact: DataFrame, keys: list[str]) -> dict[str, int]:
+    """Exact number of distinct values of each key column, a null counting as one.
+
+    A dimension keyed on a fact column with one row per value (and one null
+    member) has exactly this many rows, so one aggregation pass over the fact
+    table sizes every dimension of a star.
+    """
+    aggs = []
+    for k in keys:
+        aggs.append(F.count_distinct(k).alias(f"{k}__n"))
+        aggs.append(F.max(F.col(k).isNull().cast("int")).alias(f"{k}__null"))
+    row = fact.agg(*aggs).collect()[0]
+    return {k: int(row[f"{k}__n"]) + int(row[f"{k}__null"] or 0) for k in keys}
