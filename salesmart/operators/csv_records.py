@@ -79,7 +79,10 @@ def file_headers(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> Data
 
 
 def split_records(
-    lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS, broadcast_headers: bool = False
+    lines: DataFrame,
+    columns: Sequence[str] = RAW_COLUMNS,
+    broadcast_headers: bool = False,
+    heads: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Splits data lines into (records, quarantine).
 
@@ -88,6 +91,8 @@ def split_records(
     ``broadcast_headers`` should be set only when the number of files is known
     to be small (one header row per file is broadcast); otherwise the join is a
     shuffle on file_name and adaptive execution splits an oversized file.
+    ``heads`` holds line 1 of every file when the caller has it separately
+    (it saves a second pass over the lines); otherwise it is taken from ``lines``.
     """
     width = len(columns)
     data = clean_lines(lines).where((F.col("line_no") > 1) & (F.col("text") != ""))
@@ -95,7 +100,8 @@ def split_records(
     malformed = F.col("_r._corrupt").isNotNull()
     quarantine = parsed.where(malformed).select("file_name", "line_no", "line")
 
-    headers = file_headers(lines, columns).select("file_name", *[f"_pos_{c}" for c in columns])
+    headers = file_headers(lines if heads is None else heads, columns)
+    headers = headers.select("file_name", *[f"_pos_{c}" for c in columns])
     if broadcast_headers:
         headers = F.broadcast(headers)
     good = parsed.where(~malformed).join(headers, "file_name", "left")
@@ -108,7 +114,9 @@ def split_records(
     return records, quarantine
 
 
-def header_report(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+def header_report(
+    lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS, heads: DataFrame | None = None
+) -> DataFrame:
     """Per file: header checks, number of data lines and of malformed lines."""
     width = len(columns)
     data = clean_lines(lines).where((F.col("line_no") > 1) & (F.col("text") != ""))
@@ -116,8 +124,9 @@ def header_report(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> Dat
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(_fields(F.col("text"), width)["_corrupt"].isNotNull()).alias("malformed_lines"),
     )
-    heads = file_headers(lines, columns).select("file_name", "header_exact", "same_names")
-    return heads.join(counts, "file_name", "left").select(
+    checks = file_headers(lines if heads is None else heads, columns)
+    checks = checks.select("file_name", "header_exact", "same_names")
+    return checks.join(counts, "file_name", "left").select(
         "file_name",
         "header_exact",
         "same_names",

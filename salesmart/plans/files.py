@@ -18,7 +18,7 @@ from salesmart.operators.silver import add_load_time, clean_orders
 from salesmart.plans.medallion import BRONZE, build_layers, run_time
 from salesmart.plans.storage import job_dir, write_parquet
 from salesmart.schemas import RAW_COLUMNS
-from salesmart.sources.landing import read_lines
+from salesmart.sources.landing import read_lines_and_heads
 
 FILE_ORDER = ["file_name", "line_no"]
 QUARANTINE = "retail_sales_quarantine"
@@ -48,9 +48,8 @@ def few_files(spark: SparkSession, landing_dir: str) -> bool:
 
 def landed_records(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, DataFrame]:
     """(records, quarantine) of every landed file under ``landing_dir``."""
-    return csv_records.split_records(
-        read_lines(spark, landing_dir), broadcast_headers=few_files(spark, landing_dir)
-    )
+    lines, heads = read_lines_and_heads(spark, landing_dir)
+    return csv_records.split_records(lines, broadcast_headers=few_files(spark, landing_dir), heads=heads)
 
 
 def silver_from_records(records: DataFrame) -> DataFrame:
@@ -83,7 +82,8 @@ def bronze_ingest_csv(spark: SparkSession, landing_dir: str, run_ts: datetime |
 
 def feed_header_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per landed file: header checks and counts of data and malformed lines."""
-    return csv_records.header_report(read_lines(spark, landing_dir))
+    lines, heads = read_lines_and_heads(spark, landing_dir)
+    return csv_records.header_report(lines, heads=heads)
 
 
 def csv_scan_raw(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -30,22 +30,37 @@ def relative_name(path_col, root: str):
     return F.when(found > 0, path_col.substr(start, F.lit(1 << 30))).otherwise(path_col)
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
+def split_table(raw: DataFrame) -> DataFrame:
+    """One row per file split: first position id, line count, lines in earlier
+    splits of the same file, and the split's first line."""
+    splits = raw.groupBy("_path", "_block").agg(
+        F.min("_seq").alias("_first"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by("line", "_seq").alias("_first_line"),
+    )
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+
+
+def number_lines(raw: DataFrame, splits: DataFrame | None = None) -> DataFrame:
     """Adds ``line_no`` (from 1, per file) to rows of a text scan.
 
     ``raw`` must carry ``_path`` and ``_block`` (the file and the split start
     offset from the scan's ``_metadata``) and ``_seq`` (a
     ``monotonically_increasing_id`` taken in the same scan).
     """
-    splits = raw.groupBy("_path", "_block").agg(
-        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = raw.join(splits, ["_path", "_block"])
+    splits = split_table(raw) if splits is None else splits
+    joined = raw.join(splits.drop("_first_line"), ["_path", "_block"])
     return joined.withColumn("line_no", F.col("_seq") - F.col("_first") + F.col("_before") + F.lit(1))
 
 
+def first_lines(splits: DataFrame) -> DataFrame:
+    """Line 1 of every file, taken from the split table (one row per file)."""
+    return splits.where(F.col("_block") == 0).select(
+        "_path", F.lit(1).cast("long").alias("line_no"), F.col("_first_line").alias("line")
+    )
+
+
 def file_columns(reader_df: DataFrame) -> DataFrame:
     """The file, split start and text of each line of a text read (batch or stream)."""
     return reader_df.select(
@@ -64,15 +79,25 @@ def scan_lines(reader_df: DataFrame) -> DataFrame:
     return file_columns(reader_df).withColumn("_seq", F.monotonically_increasing_id())
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every file under ``root``: (file_name, line_no, line).
+def read_lines_and_heads(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Every line of every file under ``root`` and, separately, each file's line 1.
 
-    Lines are split on line feeds only, so a carriage return before the line
-    feed stays in ``line``; a byte-order mark at the start of a file is dropped
-    by the reader. ``file_name`` is the path relative to ``root``.
+    Both are (file_name, line_no, line). The first lines come from the same
+    per-split aggregate that numbers the lines, so reading headers costs no
+    second pass over the files. Lines are split on line feeds only, so a
+    carriage return before the line feed stays in ``line``; a byte-order mark at
+    the start of a file is dropped by the reader. ``file_name`` is the path
+    relative to ``root``.
     """
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
-    numbered = number_lines(scan_lines(reader))
-    return numbered.select(
-        relative_name(F.col("_path"), root).alias("file_name"), "line_no", "line"
-    )
+    raw = scan_lines(reader)
+    splits = split_table(raw)
+    name = relative_name(F.col("_path"), root).alias("file_name")
+    lines = number_lines(raw, splits).select(name, "line_no", "line")
+    heads = first_lines(splits).select(name, "line_no", "line")
+    return lines, heads
+
+
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every file under ``root``: (file_name, line_no, line)."""
+    return read_lines_and_heads(spark, root)[0]
