@@ -43,10 +43,14 @@ def start_csv_stream(
     bronze_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 64,
     available_now: bool = True,
 ):
-    """Starts the stream that watches ``landing_dir`` for new CSV files."""
+    """Starts the stream that watches ``landing_dir`` for new CSV files.
+
+    At most ``files_per_batch`` files (oldest first) go into one micro-batch,
+    which bounds the work and the headers broadcast per batch.
+    """
     source = (
         spark.readStream.format("text")
         .option("lineSep", "\n")
