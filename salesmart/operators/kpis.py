@@ -168,8 +168,11 @@ def _margin_table(silver: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(F.sum("sales").alias("total_sales"), F.sum("profit").alias("total_profit"))
         .where(F.col("total_sales") > 0)
     )
-    # Exact decimal quotient for ranking, double for display.
-    return per.withColumn("_margin_key", F.col("total_profit") / F.col("total_sales")).withColumn(
+    # Ranking uses the decimal quotient (16 decimal places: the numerator is
+    # widened first, so nearly equal margins do not collapse into a tie); the
+    # reported margin is a double.
+    key = F.col("total_profit").cast("decimal(38,18)") / F.col("total_sales")
+    return per.withColumn("_margin_key", key).withColumn(
         "margin", _ratio(F.col("total_profit"), F.col("total_sales"))
     )
 
