@@ -31,3 +31,19 @@ def test_same_rows_for_any_partitioning(spark):
     a = sorted(map(tuple, synthetic_sales(spark, 500, seed=3, partitions=1).collect()), key=repr)
     b = sorted(map(tuple, synthetic_sales(spark, 500, seed=3, partitions=7).collect()), key=repr)
     assert a == b
+
+
+def test_generated_orders_run_through_every_layer(spark, scratch):
+    from datetime import datetime, timezone
+
+    from salesmart.plans import medallion
+
+    feed = synthetic_sales(spark, 20_000, seed=9, customers=500, products=80, days=120, partitions=4)
+    counts = {r["table"]: r["rows"] for r in medallion.refresh(
+        spark, feed, scratch, datetime(2026, 7, 1, tzinfo=timezone.utc), publish_names=False).collect()}
+    assert counts["retail_sales"] == counts["silver_sales"] == counts["fact_sales"] == 20_000
+    assert counts["dim_customer"] == 500 and counts["dim_product"] == 80 and counts["dim_date"] == 120
+    assert counts["dim_region"] == counts["kpi_dashboard"] == 4
+    kpi_total = spark.read.parquet(f"{scratch}/kpi_dashboard").agg(F.sum("total_sales")).collect()[0][0]
+    fact_total = spark.read.parquet(f"{scratch}/fact_sales").agg(F.sum("sales")).collect()[0][0]
+    assert kpi_total == fact_total
