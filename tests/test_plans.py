@@ -45,3 +45,19 @@ def test_single_partition_steps_see_only_aggregated_rows(spark, data_root):
         lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
         window_at = [i for i, line in enumerate(lines) if "Window" in line][0]
         assert any("Aggregate" in line for line in lines[window_at + 1:]), name
+
+
+@pytest.mark.parametrize(
+    "name,key",
+    [("dim_customer_first", "customer_id"), ("dim_customer_last", "customer_id"),
+     ("dim_product_first", "product_id"), ("dim_product_last", "product_id"),
+     ("dim_region_sorted", "region"), ("dim_region_first_seen", "region"), ("dim_date", "order_date")],
+)
+def test_keyed_dimensions_have_one_row_per_key(spark, data_root, name, key):
+    from pyspark.sql import functions as F
+
+    data_dir = f"{data_root}/odd"
+    dim = getattr(reports, name)(spark, data_dir)
+    keys = reports.silver(spark, data_dir).select(key).distinct()
+    assert dim.count() == keys.count() == dim.select(key).distinct().count()
+    assert dim.where(F.col(key).isNull()).count() == keys.where(F.col(key).isNull()).count()
