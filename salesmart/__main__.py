@@ -31,7 +31,7 @@ JOBS = {
         "region_sales_share", "kpi_regional_growth", "kpi_regional_growth_quarterly",
         "kpi_top_product_margin", "kpi_top_product_margin_by_region", "kpi_churn_risk",
         "kpi_churn_risk_mix", "kpi_sales_by_month", "kpi_sales_by_category", "kpi_daily_sales",
-        "late_arrival_report", "region_text_variants",
+        "late_arrival_report", "region_text_variants", "customer_activity",
     ]},
     "bronze_load": medallion.bronze_load,
     "medallion_refresh": medallion.medallion_refresh,

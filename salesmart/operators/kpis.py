@@ -272,3 +272,23 @@ def daily_sales(silver: DataFrame) -> DataFrame:
     return date_parts(per_day).select(
         "order_date", "year", "month", "day", "quarter", "total_sales", "orders"
     )
+
+
+def customer_activity(silver: DataFrame) -> DataFrame:
+    """Per customer: first and last dated order, orders, sales and revenue.
+
+    One row per non-null customer_id (compared exactly). Undated orders count
+    toward orders and totals but not toward the dates. One partial aggregation,
+    so the guest customer is reduced on the map side.
+    """
+    return (
+        silver.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("sales").alias("total_sales"),
+            F.sum("revenue").alias("total_revenue"),
+        )
+    )

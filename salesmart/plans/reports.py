@@ -758,3 +758,17 @@ SELECT region_key, region, CAST(n AS BIGINT) AS rows,
 FROM v
 """
 )
+
+
+def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: first and last dated order, order count, sales and revenue."""
+    return kpis.customer_activity(silver(spark, data_dir))
+
+
+CUSTOMER_ACTIVITY_SQL = with_silver(
+    """
+SELECT customer_id, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       CAST(count(*) AS BIGINT) AS orders, sum(sales) AS total_sales, sum(revenue) AS total_revenue
+FROM silver WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+)
