@@ -48,6 +48,7 @@ def kpi_tables(silver: DataFrame) -> dict[str, DataFrame]:
         "kpi_sales_by_month": kpis.sales_by_month(silver),
         "kpi_sales_by_category": kpis.sales_by_category(silver),
         "kpi_daily_sales": kpis.daily_sales(silver),
+        "customer_activity": kpis.customer_activity(silver),
     }
 
 
@@ -78,7 +79,7 @@ KPI_TABLES = [
     "kpi_revenue_per_order", "kpi_revenue_per_order_by_region", "kpi_region_profitability",
     "kpi_segment_summary", "region_sales_share", "kpi_regional_growth", "kpi_regional_growth_quarterly",
     "kpi_top_product_margin", "kpi_top_product_margin_by_region", "kpi_churn_risk", "kpi_churn_risk_mix",
-    "kpi_sales_by_month", "kpi_sales_by_category", "kpi_daily_sales",
+    "kpi_sales_by_month", "kpi_sales_by_category", "kpi_daily_sales", "customer_activity",
 ]
 
 # The row count of each KPI table, from the same computations written in SQL.
