@@ -36,7 +36,21 @@ def merge_delivery(
     max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """Silver after upserting the raw ``delivery`` (same columns as the feed)."""
-    incoming = silver_with_lineage(delivery, order)
+    return merge_cleaned(silver, silver_with_lineage(delivery, order), order, max_broadcast_keys)
+
+
+def merge_cleaned(
+    silver: DataFrame,
+    incoming: DataFrame,
+    order: Sequence[str] = ARRIVAL_ORDER,
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """Silver after upserting ``incoming``, a delivery already reduced to silver rows.
+
+    ``incoming`` is read several times (its ids are counted, broadcast and
+    unioned), so a job should pass it as a written table rather than a plan
+    that recomputes the delivery's deduplication each time.
+    """
     shared = [c for c in silver.columns if c in incoming.columns]
     current, incoming = silver.select(*shared), incoming.select(*shared)
     keys = incoming.select(F.col("order_id").alias("_key"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import kpis
-from salesmart.operators.merge import merge_delivery
+from salesmart.operators.merge import merge_cleaned
 from salesmart.operators.silver import silver_with_lineage
 from salesmart.plans.reports import KPI_DASHBOARD_SQL, SILVER_SALES_SQL
 from salesmart.plans.storage import job_dir, publish, write_parquet
@@ -20,9 +20,16 @@ from salesmart.sources.tables import read_feed
 SILVER, KPI = "silver_sales", "kpi_dashboard"
 
 
-def upsert_silver(spark: SparkSession, current: str, delivery: DataFrame, target: str) -> DataFrame:
-    """Writes silver at ``current`` merged with ``delivery`` to ``target`` and returns it."""
-    merged = merge_delivery(spark.read.parquet(current), delivery)
+def upsert_silver(
+    spark: SparkSession, current: str, delivery: DataFrame, target: str, staging: str
+) -> DataFrame:
+    """Writes silver at ``current`` merged with ``delivery`` to ``target`` and returns it.
+
+    The delivery is first reduced to silver rows and written to ``staging``
+    once; the merge then reads that small table instead of recomputing it.
+    """
+    write_parquet(silver_with_lineage(delivery), staging)
+    merged = merge_cleaned(spark.read.parquet(current), spark.read.parquet(staging))
     write_parquet(merged, target)
     return spark.read.parquet(target)
 
@@ -33,7 +40,9 @@ def merged_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     first = f"{lake_dir}/{SILVER}/version=1"
     second = f"{lake_dir}/{SILVER}/version=2"
     write_parquet(silver_with_lineage(read_feed(spark, data_dir, "txn_feed")), first)
-    merged = upsert_silver(spark, first, read_feed(spark, data_dir, "txn_increment"), second)
+    merged = upsert_silver(
+        spark, first, read_feed(spark, data_dir, "txn_increment"), second, f"{lake_dir}/delivery_silver"
+    )
     publish(spark, SILVER, second)
     return merged
 
