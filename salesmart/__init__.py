@@ -15,6 +15,6 @@ Spark's own expressions, so Catalyst plans, prunes and pushes down the whole job
 
 # Bumped whenever a cleaning or dedup rule changes: streaming state and landed
 # outputs are kept per version, so a new rule set never resumes old state.
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 __all__ = ["schemas", "__version__"]

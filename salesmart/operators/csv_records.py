@@ -5,8 +5,8 @@ its header; a leading byte-order mark on it and a trailing carriage return on
 any line are not data, and empty lines are skipped. Fields are split with
 Spark's own CSV record parser (``from_csv``): double-quoted fields may hold
 commas and doubled quotes, and an empty field is null. A data line whose field
-count differs from the header's is malformed and goes to a quarantine with its
-file, line number and text.
+count differs from its header's (any width up to MAX_FIELDS) is malformed and
+goes to a quarantine with its file, line number and text.
 
 Every file may order its header differently, so each file's header is parsed
 once into the position of every expected column, and data lines pick their
@@ -25,20 +25,27 @@ from pyspark.sql import functions as F
 from salesmart.functions.cleaning import parse_iso_date, parse_plain_decimal, parse_whole_number
 from salesmart.schemas import RAW_COLUMNS
 
-CSV_OPTIONS = {
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
-}
-BYTE_ORDER_MARK = "﻿"
+CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+BYTE_ORDER_MARK = "\ufeff"
+# Most fields a line may have. Every line is parsed with one extra field, a
+# sentinel appended after a comma; where the sentinel lands is the line's field
+# count as Spark's CSV parser sees it (quotes respected). A line whose quote is
+# never closed swallows the sentinel and gets no count, so it is malformed.
+MAX_FIELDS = 64
+SENTINEL = "\u0001"
 
 
-def _record_schema(width: int) -> str:
-    return ", ".join([f"_c{i} string" for i in range(width)] + ["_corrupt string"])
+def _fields(text: Column) -> Column:
+    """The line's fields as an array (MAX_FIELDS + 1 slots; empty field is null)."""
+    width = MAX_FIELDS + 1
+    schema = ", ".join(f"_c{i} string" for i in range(width))
+    parsed = F.from_csv(F.concat(text, F.lit("," + SENTINEL)), F.lit(schema), CSV_OPTIONS)
+    return F.array(*[parsed[f"_c{i}"] for i in range(width)])
 
 
-def _fields(line: Column, width: int) -> Column:
-    return F.from_csv(line, F.lit(_record_schema(width)), CSV_OPTIONS)
+def _field_count(fields: Column) -> Column:
+    """Number of fields before the sentinel; -1 when the sentinel was swallowed."""
+    return (F.array_position(fields, SENTINEL) - 1).cast("int")
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -53,31 +60,47 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 def file_headers(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """One row per file: header names, checks and the position of each column.
 
-    header_exact: the names are ``columns`` in that order. same_names: they are
-    ``columns`` in any order, each once. ``_pos_<c>`` is the 1-based position of
-    column c in the header (0 when absent).
+    _width is the header's field count. header_exact: the names are ``columns``
+    in that order. same_names: they are ``columns`` in any order, each once.
+    ``_pos_<c>`` is the 1-based position of column c in the header (0 when absent).
     """
-    width = len(columns)
     head = clean_lines(lines).where(F.col("line_no") == 1)
-    parsed = head.select("file_name", _fields(F.col("text"), width).alias("_h"))
-    names = F.array(*[F.col("_h")[f"_c{i}"] for i in range(width)])
+    parsed = head.select("file_name", _fields(F.col("text")).alias("_f"))
+    width = _field_count(F.col("_f"))
+    names = F.slice(F.col("_f"), 1, F.greatest(width, F.lit(1)))
     wanted = F.array(*[F.lit(c) for c in columns])
-    well_formed = F.col("_h._corrupt").isNull()
     out = parsed.select(
         "file_name",
-        names.alias("header_names"),
-        (well_formed & (names == wanted)).alias("header_exact"),
-        (
-            well_formed
-            & (F.size(F.array_distinct(names)) == width)
-            & (F.array_sort(names) == F.array_sort(wanted))
-        ).alias("same_names"),
+        width.alias("_width"),
+        F.when(width > 0, names).otherwise(F.array()).alias("header_names"),
+    )
+    n = len(columns)
+    out = out.withColumns(
+        {
+            "header_exact": F.coalesce((F.col("_width") == n) & (F.col("header_names") == wanted), F.lit(False)),
+            "same_names": F.coalesce(
+                (F.col("_width") == n)
+                & (F.size(F.array_distinct("header_names")) == n)
+                & (F.array_sort("header_names") == F.array_sort(wanted)),
+                F.lit(False),
+            ),
+        }
     )
     return out.withColumns(
-        {f"_pos_{c}": F.array_position(F.col("header_names"), c).cast("int") for c in columns}
+        {f"_pos_{c}": F.coalesce(F.array_position(F.col("header_names"), c).cast("int"), F.lit(0)) for c in columns}
     )
 
 
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return clean_lines(lines).where((F.col("line_no") > 1) & (F.col("text") != ""))
+
+
+def _attach_headers(data: DataFrame, headers: DataFrame, broadcast_headers: bool) -> DataFrame:
+    if broadcast_headers:
+        headers = F.broadcast(headers)
+    return data.join(headers, "file_name", "left")
+
+
 def split_records(
     lines: DataFrame,
     columns: Sequence[str] = RAW_COLUMNS,
@@ -87,52 +110,52 @@ def split_records(
     """Splits data lines into (records, quarantine).
 
     records: file_name, line_no and the text of each column, bound by the file's
-    header names. quarantine: file_name, line_no and line of malformed lines.
+    header names. quarantine: file_name, line_no and line of malformed lines
+    (field count different from the header's).
     ``broadcast_headers`` should be set only when the number of files is known
     to be small (one header row per file is broadcast); otherwise the join is a
     shuffle on file_name and adaptive execution splits an oversized file.
     ``heads`` holds line 1 of every file when the caller has it separately
     (it saves a second pass over the lines); otherwise it is taken from ``lines``.
     """
-    width = len(columns)
-    data = clean_lines(lines).where((F.col("line_no") > 1) & (F.col("text") != ""))
-    parsed = data.withColumn("_r", _fields(F.col("text"), width))
-    malformed = F.col("_r._corrupt").isNotNull()
-    quarantine = parsed.where(malformed).select("file_name", "line_no", "line")
-
     headers = file_headers(lines if heads is None else heads, columns)
-    headers = headers.select("file_name", *[f"_pos_{c}" for c in columns])
-    if broadcast_headers:
-        headers = F.broadcast(headers)
-    good = parsed.where(~malformed).join(headers, "file_name", "left")
-    values = F.array(*[F.col("_r")[f"_c{i}"] for i in range(width)])
+    headers = headers.select("file_name", "_width", *[f"_pos_{c}" for c in columns])
+    parsed = _data_lines(lines).withColumn("_f", _fields(F.col("text")))
+    joined = _attach_headers(parsed, headers, broadcast_headers)
+    malformed = F.coalesce(_field_count(F.col("_f")) != F.col("_width"), F.lit(True))
+    quarantine = joined.where(malformed).select("file_name", "line_no", "line")
     bound = {
-        c: F.when(F.col(f"_pos_{c}") > 0, F.element_at(values, F.col(f"_pos_{c}")))
+        c: F.when(F.col(f"_pos_{c}") > 0, F.element_at(F.col("_f"), F.col(f"_pos_{c}")))
         for c in columns
     }
-    records = good.select("file_name", "line_no", *[bound[c].alias(c) for c in columns])
+    records = joined.where(~malformed).select("file_name", "line_no", *[bound[c].alias(c) for c in columns])
     return records, quarantine
 
 
 def header_report(
     lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS, heads: DataFrame | None = None
 ) -> DataFrame:
-    """Per file: header checks, number of data lines and of malformed lines."""
-    width = len(columns)
-    data = clean_lines(lines).where((F.col("line_no") > 1) & (F.col("text") != ""))
-    counts = data.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(_fields(F.col("text"), width)["_corrupt"].isNotNull()).alias("malformed_lines"),
+    """Per file: header checks, number of data lines and of malformed lines.
+
+    Lines are first counted per (file, field count), so the join with the
+    header table only sees a few rows per file.
+    """
+    widths = (
+        _data_lines(lines)
+        .select("file_name", _field_count(_fields(F.col("text"))).alias("_n"))
+        .groupBy("file_name", "_n")
+        .agg(F.count(F.lit(1)).alias("_lines"))
     )
     checks = file_headers(lines if heads is None else heads, columns)
-    checks = checks.select("file_name", "header_exact", "same_names")
-    return checks.join(counts, "file_name", "left").select(
-        "file_name",
-        "header_exact",
-        "same_names",
-        F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
-        F.coalesce("malformed_lines", F.lit(0)).alias("malformed_lines"),
+    checks = checks.select("file_name", "_width", "header_exact", "same_names")
+    joined = checks.join(widths, "file_name", "left")
+    counts = joined.groupBy("file_name", "header_exact", "same_names").agg(
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("data_lines"),
+        F.coalesce(F.sum(F.when(F.col("_n") != F.col("_width"), F.col("_lines"))), F.lit(0))
+        .cast("long")
+        .alias("malformed_lines"),
     )
+    return counts.select("file_name", "header_exact", "same_names", "data_lines", "malformed_lines")
 
 
 def typed_records(records: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ REORDERED = ["sub_category", "order_id", "category", "profit", "product_id", "sa
 # Made up for the test: landing files with a BOM, CRLF endings, a reordered
 # header, quoted commas and quotes, a truncated line, a long line and an empty last line.
 FILES = {
-    "a/one.csv": "﻿" + HEADER + "\n"
+    "a/one.csv": "\ufeff" + HEADER + "\n"
     + '10,C1,P1,West,2026-07-01,2,500,50,Furniture,"Desk, large"\n'
     + '11,C2,P2, Pacific ,2026-07-02,,12.345,NaN,Tech,"He said ""hi"""\n'
     + "12,C3,P3,East,2026-07-03,1\n"
@@ -24,6 +24,13 @@ FILES = {
     "a/two.csv": "\r\n".join([",".join(REORDERED), "Chairs,20,Furniture,5,P9,700,C9,3,Midwest,2026-07-05",
                               'x,21,y,1,P8,"1,000",C8,1,South,2026-07-06'])
     + "\r\n",
+    "c/narrow.csv": ",".join(RAW_COLUMNS[:-1]) + "\n"
+    + "30,C1,P1,West,2026-07-01,1,5,1,Toys\n"
+    + "31,C1,P1,West,2026-07-01,1,5,1,Toys,extra\n"
+    + '32,C2,P2,"East, far",2026-07-02,2,6,1,Toys\n',
+    "c/wide.csv": ",".join(RAW_COLUMNS[:2] + ["note"] + RAW_COLUMNS[2:]) + "\n"
+    + '40,C4,"a note, with a comma",P4,West,2026-07-03,1,7,1,Toys,Cars\n'
+    + "41,C4,P4,West,2026-07-03,1,7,1,Toys,Cars\n",
     "b/three.csv": HEADER + "\n" + "\n".join(
         f"{100 + i},C{i},P{i},West,2026-07-01,1,{i},0,c,{'long text ' * 40}" for i in range(300)
     ) + "\n\n",
@@ -43,7 +50,7 @@ def brute_force():
     records, bad = {}, set()
     for name, text in FILES.items():
         lines = text.split("\n")
-        header = next(csv.reader([lines[0].lstrip("﻿").rstrip("\r")]))
+        header = next(csv.reader([lines[0].lstrip("\ufeff").rstrip("\r")]))
         for no, raw in enumerate(lines[1:], start=2):
             line = raw.removesuffix("\r")
             if line == "":
@@ -53,7 +60,7 @@ def brute_force():
                 bad.add((name, no))
                 continue
             row = dict(zip(header, fields))
-            records[(name, no)] = tuple(row[c] or None for c in RAW_COLUMNS)
+            records[(name, no)] = tuple(row.get(c) or None for c in RAW_COLUMNS)
     return records, bad
 
 
@@ -83,6 +90,8 @@ def test_records_bind_by_header_name_and_quarantine(spark, scratch):
     assert {(r["file_name"], r["line_no"]) for r in quarantine.collect()} == bad
     assert got[("a/two.csv", 2)][0] == "20" and got[("a/two.csv", 3)][6] == "1,000"
     assert got[("a/one.csv", 3)][3] == " Pacific " and got[("a/one.csv", 3)][9] == 'He said "hi"'
+    assert got[("c/narrow.csv", 4)][3] == "East, far" and got[("c/narrow.csv", 4)][9] is None
+    assert got[("c/wide.csv", 2)][2] == "P4" and ("c/wide.csv", 3) in bad
 
 
 def test_header_report(spark, scratch):
@@ -92,6 +101,9 @@ def test_header_report(spark, scratch):
     assert not rows["a/two.csv"]["header_exact"] and rows["a/two.csv"]["same_names"]
     assert (rows["a/one.csv"]["data_lines"], rows["a/one.csv"]["malformed_lines"]) == (4, 1)
     assert rows["b/three.csv"]["data_lines"] == 300
+    assert (rows["c/narrow.csv"]["data_lines"], rows["c/narrow.csv"]["malformed_lines"]) == (3, 1)
+    assert (rows["c/wide.csv"]["data_lines"], rows["c/wide.csv"]["malformed_lines"]) == (2, 1)
+    assert not rows["c/wide.csv"]["same_names"] and not rows["c/narrow.csv"]["header_exact"]
 
 
 def test_typed_scan_and_silver_from_files(spark, scratch):
