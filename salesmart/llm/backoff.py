@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.store import stored
 from salesmart.llm.words import mix, split_words, text_blocks
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 END = np.uint64(1)
 #: Counts up to this are discounted by Good and Turing's estimate.
 SMALL = 5
@@ -46,8 +46,25 @@ def _shards(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
     return ((i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed values, after their size in bytes."""
+    raw = np.ascontiguousarray(values)
+    return raw.nbytes.to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
 def _array(value: pa.Scalar, kind: str) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), kind)
+    packed = value.as_buffer()
+    return np.frombuffer(pa.decompress(packed.slice(8), int.from_bytes(packed[:8].to_pybytes(), "little"), "zstd"), kind)
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences, equal bytes of all of them together."""
+    steps = np.diff(keys.astype("<u8"), prepend=np.uint64(0))
+    return _packed(steps.view(np.uint8).reshape(-1, 8).T)
+
+
+def _keys(value: pa.Scalar) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(_array(value, np.uint8).reshape(8, -1).T).view("<u8").reshape(-1), dtype=np.uint64)
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +79,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({
             "block": pa.array([task << 32 | number], pa.int64()), "doc_id": one(batch.column("doc_id").to_pylist(), pa.int64()),
             "held_out": one(batch.column("held_out").to_pylist(), pa.bool_()), "n_tokens": one((w.counts + 1).tolist(), pa.int64()),
-            "words": pa.array([words.tobytes()]), "tokens": pa.array([ids.astype("<u4").tobytes()]),
+            "words": pa.array([_packed_keys(words)]), "tokens": pa.array([_packed(ids.astype("<u4"))]),
         })
 
 
@@ -75,7 +92,7 @@ class _Block:
     def __init__(self, row: dict[str, pa.Scalar]) -> None:
         self.sizes = np.array(row["n_tokens"].as_py(), np.int64)
         self.held_out = np.array(row["held_out"].as_py(), bool)
-        self.words, self.tokens = _array(row["words"], "<u8"), _array(row["tokens"], "<u4").astype(np.int64)
+        self.words, self.tokens = _keys(row["words"]), _array(row["tokens"], "<u4").astype(np.int64)
         self.text_of = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.trained = ~self.held_out[self.text_of]
         # Every text ends with the end token, which therefore stands before the next text.
@@ -104,10 +121,10 @@ def _counts(blocks: DataFrame, shards: int) -> DataFrame:
                 own = np.bincount(key_of[b.trained], minlength=len(keys)).astype("<u4")
                 for shard, part in _shards(keys, shards):
                     yield pa.RecordBatch.from_pydict({"kind": pa.array([kind], pa.int32()), "shard": pa.array([shard], pa.int32()), "block": pa.array([row["block"].as_py()], pa.int64()),
-                                                      "keys": pa.array([keys[part].tobytes()]), "counts": pa.array([own[part].tobytes()])})
+                                                      "keys": pa.array([_packed_keys(keys[part])]), "counts": pa.array([_packed(own[part])])})
 
     def answer(asked: pa.Table) -> pa.Table:
-        parts = [_array(k, "<u8") for k in asked.column("keys")]
+        parts = [_keys(k) for k in asked.column("keys")]
         keys, owner, key_of = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
         total = np.bincount(key_of, np.concatenate([_array(c, "<u4") for c in asked.column("counts")])).astype(np.uint64)
         out = total[key_of] * np.uint64(2)
@@ -118,7 +135,7 @@ def _counts(blocks: DataFrame, shards: int) -> DataFrame:
         return pa.table({
             "kind": pa.array([asked.column("kind")[0].as_py()] * (len(parts) + 1), pa.int32()), "shard": pa.array([asked.column("shard")[0].as_py()] * (len(parts) + 1), pa.int32()),
             "block": pa.concat_arrays([*asked.column("block").chunks, pa.nulls(1, pa.int64())]),
-            "totals": pa.array([*(p.tobytes() for p in np.split(out, cuts)), np.array(summary, "<u8").tobytes()]),
+            "totals": pa.array([*map(_packed, np.split(out, cuts)), _packed(np.array(summary, "<u8"))]),
         })
 
     asked = blocks.mapInArrow(ask, "kind int, shard int, block bigint, keys binary, counts binary")
@@ -218,7 +235,7 @@ def _scored_parts(model: Model, shards: int):
             summed, wanted = dict(_shards(b.words[has], shards)), dict(_shards(asked, shards))
             for shard in summed.keys() | wanted.keys():
                 s, a = summed.get(shard, slice(0)), wanted.get(shard, slice(0))
-                out.append({"shard": shard, "block": block, "keys": b.words[has[s]].tobytes(), "sums": sums[has[s]].tobytes(), "asked": asked[a].tobytes(), "askers": askers[a].tobytes()})
+                out.append({"shard": shard, "block": block, "keys": _packed_keys(b.words[has[s]]), "sums": _packed(sums[has[s]].T), "asked": _packed_keys(asked[a]), "askers": _packed(askers[a])})
             yield pa.RecordBatch.from_pylist(out, schema)
 
     return run
@@ -228,8 +245,8 @@ def _add_weights(parts: pa.Table) -> pa.Table:
     """Back-off weights of one shard's words, added up for the texts that asked for them."""
     out = {name: [] for name in ("block", "text", "doc_id", "held_out", "n_tokens", "n_known", "base", "score")}
     rows = [r for batch in parts.to_batches() for r in _rows([batch])]
-    keys = np.concatenate([np.zeros(0, "<u8"), *(_array(r["keys"], "<u8") for r in rows if r["keys"].is_valid)])
-    sums = np.concatenate([np.zeros((0, 2)), *(_array(r["sums"], "<f8").reshape(-1, 2) for r in rows if r["sums"].is_valid)])
+    keys = np.concatenate([np.zeros(0, "<u8"), *(_keys(r["keys"]) for r in rows if r["keys"].is_valid)])
+    sums = np.concatenate([np.zeros((0, 2)), *(_array(r["sums"], "<f8").reshape(2, -1).T for r in rows if r["sums"].is_valid)])
     keys, key_of = np.unique(keys, return_inverse=True)
     star, low = (np.bincount(key_of, sums[:, i], len(keys)) for i in range(2))
     weight = np.log10(np.maximum(1 - star, 1e-300) / np.maximum(1 - low, 1e-300))
@@ -239,7 +256,7 @@ def _add_weights(parts: pa.Table) -> pa.Table:
             for i, d in enumerate(r["docs"].as_py()):
                 for name, value in {"block": block, "text": i, **d}.items():
                     out[name].append(value)
-        elif len(asked := _array(r["asked"], "<u8")):
+        elif len(asked := _keys(r["asked"])):
             text, text_of = np.unique(_array(r["askers"], "<u4"), return_inverse=True)
             total = np.bincount(text_of, weight[np.searchsorted(keys, asked)])
             for name, values in {"block": [block] * len(text), "text": text.tolist(), "score": total.tolist()}.items():
