@@ -33,7 +33,9 @@ from salesmart.llm.fm_index import FmIndex
 from salesmart.llm.store import stored
 from salesmart.llm.words import Words, gram_hashes, hash_slices, split_words, text_blocks
 
-WINDOW, ANCHOR_WORDS = 35, 6
+WINDOW = 35
+#: Long enough that a common line or phrase alone is no anchor.
+ANCHOR_WORDS = 14
 BLOCK_BYTES = 16 << 20
 KEY = ["doc_id", "text_hash"]
 
