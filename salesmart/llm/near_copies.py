@@ -88,34 +88,34 @@ def _sizes_and_counts(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
 
 def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """One row per document and shingle of its prefix: ``at`` is its place, ``spread`` four 15-bit class counts."""
+    """One row per document and shingle of its prefix: ``at`` is its place, ``spread`` the share of each of four classes in 255ths, rounded up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             grams, first = shingle_sets(batch.column("text"))
             size = np.diff(first)
             text_of = np.repeat(np.arange(len(size)), size)
-            spread = np.zeros(len(size), np.int64)
+            spread = np.zeros(len(size), np.uint32)
             for c in range(4):
                 held = np.bincount(text_of[grams >> np.uint64(62) == c], minlength=len(size))
-                spread |= np.minimum(held, 32767) << 15 * c
+                spread |= (-(-255 * held // np.maximum(size, 1))).astype(np.uint32) << np.uint32(8 * c)
             order = np.lexsort((grams, counts[_counter(grams)] if len(grams) else grams, text_of))
             at = np.arange(len(grams)) - np.repeat(first[:-1], size)
             kept = at < (size - (ALIKE * size + 99) // 100 + 1)[text_of]
             text_of = text_of[kept]
             yield pa.RecordBatch.from_pydict({
                 "gram": pa.array(grams[order][kept].view(np.int64)), "doc_id": batch.column("doc_id").take(pa.array(text_of)),
-                "size": pa.array(size[text_of], pa.int32()), "at": pa.array(at[kept], pa.int32()), "spread": pa.array(spread[text_of]),
+                "size": pa.array(size[text_of], pa.int32()), "at": pa.array(at[kept], pa.int32()), "spread": pa.array(spread[text_of].view(np.int32)),
             })
 
-    return docs.where("doc_id IS NOT NULL").mapInArrow(run, "gram bigint, doc_id bigint, size int, at int, spread bigint")
+    return docs.where("doc_id IS NOT NULL").mapInArrow(run, "gram bigint, doc_id bigint, size int, at int, spread int")
 
 
 def _may_be_alike(a: str, b: str) -> Column:
     """Length, positional and suffix filters: an upper bound of the overlap against what the similarity needs."""
     need = f"{ALIKE} * ({a}.size + {b}.size)"
     after = f"1 + least({a}.at, {b}.at) + least({a}.size - {a}.at, {b}.size - {b}.at) - 1"
-    share = lambda s, c: f"if((shiftright({s}.spread, {15 * c}) & 32767) = 32767, {s}.size, shiftright({s}.spread, {15 * c}) & 32767)"
+    share = lambda s, c: f"{s}.size * bigint(shiftright({s}.spread, {8 * c}) & 255) / 255"
     spread = " + ".join(f"least({share(a, c)}, {share(b, c)})" for c in range(4))
     return F.expr(f"100 * least({a}.size, {b}.size) >= {ALIKE} * greatest({a}.size, {b}.size) "
                   f"AND {100 + ALIKE} * ({after}) >= {need} AND {100 + ALIKE} * ({spread}) >= {need}")
@@ -153,12 +153,13 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sizes, counts = _sizes_and_counts(docs)
     filed = _prefixes(docs, counts)
-    entry = F.struct("doc_id", "size", "at", "spread")
-    first = filed.groupBy("gram").agg(F.min(entry).alias("h"), F.max("doc_id").alias("last")).where("h.doc_id < last").drop("last")
-    shared = stored(filed.select("gram", entry.alias("d")).join(first, "gram"), "shared-shingles")
+    met = filed.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").drop("high")
+    shared = stored(filed.join(met, "gram").select("gram", "low", F.struct("doc_id", "size", "at", "spread").alias("d")), "shared-shingles")
     pair = lambda a, b: (F.col(f"{a}.doc_id").alias("a"), F.col(f"{b}.doc_id").alias("b"))
 
-    star = stored(shared.where("h.doc_id < d.doc_id").where(_may_be_alike("h", "d")).select(*pair("h", "d")).distinct(), "pairs")
+    first = shared.where("d.doc_id = low").select("gram", F.col("d").alias("h"))
+    others = shared.where("d.doc_id > low").drop("low")
+    star = stored(others.join(first, "gram").where(_may_be_alike("h", "d")).select(*pair("h", "d")).distinct(), "pairs")
     links = stored(_verified(docs, star), "links")
     reached = components(links)
 
