@@ -57,12 +57,15 @@ def _segments(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     start = np.flatnonzero(text_of[:windows] == text_of[WINDOW - 1:])
     if not len(start):
         return none, none, none, none
-    at = at[start]
+    anchor = grams[at[start]]
     new = np.ones(len(start), bool)
-    new[1:] = (at[1:] != at[:-1]) | (start[1:] != start[:-1] + 1)
+    new[1:] = (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1)
+    # One word repeated many times has one anchor throughout: such runs are cut.
+    run = np.maximum.accumulate(np.where(new, np.arange(len(start)), 0))
+    new |= (np.arange(len(start)) - run) % WINDOW == 0
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(start)) - 1
-    return text_of[start[first]], grams[at[first]].view(np.int64), start[first], start[last]
+    return text_of[start[first]], anchor[first].view(np.int64), start[first], start[last]
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
