@@ -37,6 +37,8 @@ SHINGLE_WORDS = 5
 ALIKE = 80
 #: Counters for shingle frequencies, whatever the size of the corpus, in slices of so many.
 COUNTERS, SLICE = 1 << 18, 1 << 14
+#: Classes of shingles for the bit sets that pairs are first compared by.
+CLASSES = 4096
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -122,14 +124,28 @@ def _may_be_alike(a: str, b: str) -> Column:
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are alike."""
+    """The pairs (``a``, ``b``) whose whole sets are alike.
+
+    First each set is one bit per class of shingles: classes that only one side
+    has bound the overlap from above. Only pairs that pass bring their whole sets.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             grams, first = shingle_sets(batch.column("text"))
             data = pa.py_buffer(np.ascontiguousarray(grams))
             hashes = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer((8 * first).astype(np.int32)), data])
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "grams": hashes})
+            held = np.zeros((batch.num_rows, CLASSES), bool)
+            held[np.repeat(np.arange(batch.num_rows), np.diff(first)), (grams & np.uint64(CLASSES - 1)).astype(int)] = True
+            bits = pa.array([row.tobytes() for row in np.packbits(held, axis=1)], pa.binary())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "size": pa.array(np.diff(first), pa.int64()), "bits": bits, "grams": hashes})
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = lambda c: np.array([np.frombuffer(v.as_buffer(), np.uint64) for v in batch.column(c)], np.uint64).reshape(batch.num_rows, CLASSES // 64)
+            x, y, n, m = bits("x"), bits("y"), np.asarray(batch.column("n")), np.asarray(batch.column("m"))
+            most = np.minimum(n - np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64), m - np.bitwise_count(y & ~x).sum(axis=1, dtype=np.int64))
+            yield batch.select(["a", "b"]).filter(pa.array((100 + ALIKE) * most >= ALIKE * (n + m)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,9 +158,11 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    own = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id bigint, grams binary"), "shingle-sets")
-    side = lambda pair, name: own.select(F.col("doc_id").alias(pair), F.col("grams").alias(name))
-    both = pairs.join(side("b", "y"), "b").join(side("a", "x"), "a")
+    own = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id bigint, size bigint, bits binary, grams binary"), "shingle-sets")
+    side = lambda pair, **named: own.select(F.col("doc_id").alias(pair), *(F.col(c).alias(name) for name, c in named.items()))
+    close = pairs.join(side("b", y="bits", m="size"), "b").join(side("a", x="bits", n="size"), "a")
+    pairs = stored(close.select("a", "b", "x", "y", "n", "m").mapInArrow(bound, "a bigint, b bigint"), "pairs")
+    both = pairs.join(side("b", y="grams"), "b").join(side("a", x="grams"), "a")
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
 
 
