@@ -40,11 +40,11 @@ BLOCK_BYTES = 16 << 20
 KEY = ["doc_id", "text_hash"]
 
 
-def _segments(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each run of windows with one anchor: text number, anchor, first and last window start (word numbers)."""
+def _segments(w: Words) -> tuple[np.ndarray, ...]:
+    """For each run of windows with one anchor: text number, anchor, first and last window start (word numbers), anchor's places (2: or more)."""
     none = np.zeros(0, np.int64)
     if len(w.hashes) < WINDOW:
-        return none, none, none, none
+        return none, none, none, none, none
     grams = gram_hashes(w.hashes, ANCHOR_WORDS)
     span, windows = WINDOW - ANCHOR_WORDS + 1, len(w.hashes) - WINDOW + 1
     # The leftmost least gram of each window, by doubling the width that is known.
@@ -56,7 +56,7 @@ def _segments(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     text_of = w.text_of
     start = np.flatnonzero(text_of[:windows] == text_of[WINDOW - 1:])
     if not len(start):
-        return none, none, none, none
+        return none, none, none, none, none
     anchor = grams[at[start]]
     new = np.ones(len(start), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1)
@@ -65,21 +65,21 @@ def _segments(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     new |= (np.arange(len(start)) - run) % WINDOW == 0
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(start)) - 1
-    return text_of[start[first]], anchor[first].view(np.int64), start[first], start[last]
+    return text_of[start[first]], anchor[first].view(np.int64), start[first], start[last], 1 + (at[start[first]] != at[start[last]])
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_blocks(batches):
-        text, anchor, _, _ = _segments(split_words(batch.column("text")))
+        text, anchor, _, _, times = _segments(split_words(batch.column("text")))
         keys = batch.select(KEY).take(pa.array(text))
-        yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(anchor)], [*KEY, "anchor"])
+        yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(anchor), pa.array(times, pa.int32())], [*KEY, "anchor", "times"])
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The segments of each text whose anchor is among its ``anchors``."""
     for batch in text_blocks(batches):
         w = split_words(batch.column("text"))
-        text, anchor, first, last = _segments(w)
+        text, anchor, first, last, _ = _segments(w)
         listed = batch.column("anchors")
         wanted = np.asarray(listed.flatten()), np.repeat(np.arange(batch.num_rows), np.asarray(listed.value_lengths()))
         pairs = np.zeros(len(wanted[0]) + len(text), [("t", np.int64), ("a", np.int64)])
@@ -190,9 +190,9 @@ def _same(a: DataFrame, b: DataFrame, how: str) -> DataFrame:
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Word ranges of each document that repeated windows cover (``first``, ``end``); they may overlap."""
     docs = _keyed(docs)
-    anchors = stored(docs.mapInArrow(_anchors, "doc_id bigint, text_hash bigint, anchor bigint"), "anchors")
-    again = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = anchors.join(again, "anchor").groupBy(*KEY).agg(F.collect_set("anchor").alias("anchors"))
+    anchors = stored(docs.mapInArrow(_anchors, "doc_id bigint, text_hash bigint, anchor bigint, times int"), "anchors")
+    again = anchors.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
+    wanted = anchors.drop("times").join(again, "anchor").groupBy(*KEY).agg(F.collect_set("anchor").alias("anchors"))
     passages = _same(docs, wanted, "inner").mapInArrow(_passages, "doc_id bigint, text_hash bigint, anchor bigint, first bigint, words binary")
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sharded = passages.repartition(shards, "anchor").sortWithinPartitions("anchor")
