@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from salesmart.schemas import MONEY
 
 # A plain decimal number: optional minus sign, digits, optional point and digits.
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # An optionally signed whole number.
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
 # A date written yyyy-MM-dd (validity of the calendar date is checked separately).
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Value segment bounds on the unit price (both strict).
 HIGH_VALUE_ABOVE = 1000

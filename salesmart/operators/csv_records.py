@@ -5,19 +5,19 @@ its header; a leading byte-order mark on it and a trailing carriage return on
 any line are not data, and empty lines are skipped. Fields are split with
 Spark's own CSV record parser (``from_csv``): double-quoted fields may hold
 commas and doubled quotes, and an empty field is null. A data line whose field
-count differs from its header's (any width up to MAX_FIELDS) is malformed and
+count differs from its header's is malformed and
 goes to a quarantine with its file, line number and text.
 
 Every file may order its header differently, so each file's header is parsed
 once into the position of every expected column, and data lines pick their
-values by those positions. The header table has one row per file; the caller
-broadcasts it when the file count (known from the file listing) is small, and
-otherwise the join is left to adaptive execution, which splits oversized files.
+values by those positions. The header table has one row per file; adaptive
+execution broadcasts it when it is small and else splits oversized files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,25 +27,33 @@ from salesmart.schemas import RAW_COLUMNS
 
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 BYTE_ORDER_MARK = "\ufeff"
-# Most fields a line may have. Every line is parsed with one extra field, a
-# sentinel appended after a comma; where the sentinel lands is the line's field
-# count as Spark's CSV parser sees it (quotes respected). A line whose quote is
-# never closed swallows the sentinel and gets no count, so it is malformed.
-MAX_FIELDS = 64
-SENTINEL = "\u0001"
 
 
-def _fields(text: Column) -> Column:
-    """The line's fields as an array (MAX_FIELDS + 1 slots; empty field is null)."""
-    width = MAX_FIELDS + 1
-    schema = ", ".join(f"_c{i} string" for i in range(width))
-    parsed = F.from_csv(F.concat(text, F.lit("," + SENTINEL)), F.lit(schema), CSV_OPTIONS)
-    return F.array(*[parsed[f"_c{i}"] for i in range(width)])
+class FieldParser:
+    """Splits lines with Spark's CSV parser and counts their fields.
 
+    Every line is parsed with one more field, a mark appended after a comma. Where
+    the mark lands is the line's field count as the parser sees it (quotes
+    respected); a quote that is never closed swallows it. The mark is random, so no
+    delivered field equals it, and as many fields are parsed as the widest header
+    can have: a line with more has the wrong count anyway.
+    """
+
+    def __init__(self, heads: DataFrame) -> None:
+        commas = F.length("line") - F.length(F.replace("line", F.lit(","), F.lit("")))
+        self.width = (heads.agg(F.max(commas)).first()[0] or 0) + 2
+        self.mark = uuid4().hex
+
+    def fields(self, text: Column) -> Column:
+        """The line's fields as an array (an empty field is null)."""
+        schema = ", ".join(f"_c{i} string" for i in range(self.width))
+        parsed = F.from_csv(F.concat(text, F.lit("," + self.mark)), F.lit(schema), CSV_OPTIONS)
+        return F.array(*[parsed[f"_c{i}"] for i in range(self.width)])
 
-def _field_count(fields: Column) -> Column:
-    """Number of fields before the sentinel; -1 when the sentinel was swallowed."""
-    return (F.array_position(fields, SENTINEL) - 1).cast("int")
+    def count(self, fields: Column) -> Column:
+        """Number of fields before the mark; null when it was swallowed or is out of reach."""
+        at = F.array_position(fields, self.mark)
+        return F.when(at > 1, (at - 1).cast("int"))
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -57,7 +65,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("text", text)
 
 
-def file_headers(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+def file_headers(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS, parser: FieldParser | None = None) -> DataFrame:
     """One row per file: header names, checks and the position of each column.
 
     _width is the header's field count. header_exact: the names are ``columns``
@@ -65,8 +73,9 @@ def file_headers(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> Data
     ``_pos_<c>`` is the 1-based position of column c in the header (0 when absent).
     """
     head = clean_lines(lines).where(F.col("line_no") == 1)
-    parsed = head.select("file_name", _fields(F.col("text")).alias("_f"))
-    width = _field_count(F.col("_f"))
+    parser = parser or FieldParser(head)
+    parsed = head.select("file_name", parser.fields(F.col("text")).alias("_f"))
+    width = parser.count(F.col("_f"))
     names = F.slice(F.col("_f"), 1, F.greatest(width, F.lit(1)))
     wanted = F.array(*[F.lit(c) for c in columns])
     out = parsed.select(
@@ -95,16 +104,9 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return clean_lines(lines).where((F.col("line_no") > 1) & (F.col("text") != ""))
 
 
-def _attach_headers(data: DataFrame, headers: DataFrame, broadcast_headers: bool) -> DataFrame:
-    if broadcast_headers:
-        headers = F.broadcast(headers)
-    return data.join(headers, "file_name", "left")
-
-
 def split_records(
     lines: DataFrame,
     columns: Sequence[str] = RAW_COLUMNS,
-    broadcast_headers: bool = False,
     heads: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Splits data lines into (records, quarantine).
@@ -112,17 +114,16 @@ def split_records(
     records: file_name, line_no and the text of each column, bound by the file's
     header names. quarantine: file_name, line_no and line of malformed lines
     (field count different from the header's).
-    ``broadcast_headers`` should be set only when the number of files is known
-    to be small (one header row per file is broadcast); otherwise the join is a
-    shuffle on file_name and adaptive execution splits an oversized file.
     ``heads`` holds line 1 of every file when the caller has it separately
     (it saves a second pass over the lines); otherwise it is taken from ``lines``.
     """
-    headers = file_headers(lines if heads is None else heads, columns)
+    heads = lines.where("line_no = 1") if heads is None else heads
+    parser = FieldParser(heads)
+    headers = file_headers(heads, columns, parser)
     headers = headers.select("file_name", "_width", *[f"_pos_{c}" for c in columns])
-    parsed = _data_lines(lines).withColumn("_f", _fields(F.col("text")))
-    joined = _attach_headers(parsed, headers, broadcast_headers)
-    malformed = F.coalesce(_field_count(F.col("_f")) != F.col("_width"), F.lit(True))
+    parsed = _data_lines(lines).withColumn("_f", parser.fields(F.col("text")))
+    joined = parsed.join(headers, "file_name", "left")
+    malformed = F.coalesce(parser.count(F.col("_f")) != F.col("_width"), F.lit(True))
     quarantine = joined.where(malformed).select("file_name", "line_no", "line")
     bound = {
         c: F.when(F.col(f"_pos_{c}") > 0, F.element_at(F.col("_f"), F.col(f"_pos_{c}")))
@@ -140,18 +141,20 @@ def header_report(
     Lines are first counted per (file, field count), so the join with the
     header table only sees a few rows per file.
     """
+    heads = lines.where("line_no = 1") if heads is None else heads
+    parser = FieldParser(heads)
     widths = (
         _data_lines(lines)
-        .select("file_name", _field_count(_fields(F.col("text"))).alias("_n"))
+        .select("file_name", parser.count(parser.fields(F.col("text"))).alias("_n"))
         .groupBy("file_name", "_n")
         .agg(F.count(F.lit(1)).alias("_lines"))
     )
-    checks = file_headers(lines if heads is None else heads, columns)
+    checks = file_headers(heads, columns, parser)
     checks = checks.select("file_name", "_width", "header_exact", "same_names")
     joined = checks.join(widths, "file_name", "left")
     counts = joined.groupBy("file_name", "header_exact", "same_names").agg(
         F.coalesce(F.sum("_lines"), F.lit(0)).cast("long").alias("data_lines"),
-        F.coalesce(F.sum(F.when(F.col("_n") != F.col("_width"), F.col("_lines"))), F.lit(0))
+        F.coalesce(F.sum(F.when(~F.coalesce(F.col("_n") == F.col("_width"), F.lit(False)), F.col("_lines"))), F.lit(0))
         .cast("long")
         .alias("malformed_lines"),
     )

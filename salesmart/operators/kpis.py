@@ -56,17 +56,13 @@ def repeat_customer_pct(silver: DataFrame, by: Sequence[str] = (), min_orders: i
     """Share of customers with at least ``min_orders`` orders in the group.
 
     Two aggregation levels: orders per (group, customer), then customers per
-    group. Rows without a customer count toward no customer.
+    group. Rows without a customer count toward no customer, but keep their group.
     """
     by = list(by)
-    per_customer = (
-        silver.where(F.col("customer_id").isNotNull())
-        .groupBy(*by, "customer_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    per_customer = silver.groupBy(*by, "customer_id").agg(F.count(F.lit(1)).alias("n"))
     out = per_customer.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count_if(F.col("n") >= min_orders).alias("repeat_customers"),
+        F.count("customer_id").alias("customers"),
+        F.count_if(F.col("customer_id").isNotNull() & (F.col("n") >= min_orders)).alias("repeat_customers"),
     )
     out = out.withColumn(
         "repeat_customer_pct", _ratio(F.col("repeat_customers"), F.col("customers"), 100.0)
@@ -168,11 +164,18 @@ def _margin_table(silver: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(F.sum("sales").alias("total_sales"), F.sum("profit").alias("total_profit"))
         .where(F.col("total_sales") > 0)
     )
-    # Ranking uses the decimal quotient (16 decimal places: the numerator is
-    # widened first, so nearly equal margins do not collapse into a tie); the
-    # reported margin is a double.
-    key = F.col("total_profit").cast("decimal(38,18)") / F.col("total_sales")
-    return per.withColumn("_margin_key", key).withColumn(
+    # Ranking compares exact ratios by long division in cents: the whole part, then
+    # twelve decimals at a time. Two different ratios of amounts under 10^20 cents
+    # differ within the first forty decimals. The reported margin is a double.
+    per = per.withColumns({
+        "_of": F.expr("cast(total_sales * 100 as decimal(38,0))"), "_left": F.expr("cast(total_profit * 100 as decimal(38,0))"),
+    })
+    digits = []
+    for i in range(5):
+        digits.append(f"_q{i}")
+        per = per.withColumn(f"_q{i}", F.expr("_left div _of - if(_left % _of < 0, 1, 0)"))
+        per = per.withColumn("_left", F.expr("cast(pmod(_left, _of) * 1000000000000 as decimal(38,0))"))
+    return per.withColumn("_margin_key", F.struct(*digits)).withColumn(
         "margin", _ratio(F.col("total_profit"), F.col("total_sales"))
     )
 

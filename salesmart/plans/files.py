@@ -33,23 +33,10 @@ FILE_SILVER_COLUMNS = [
 ]
 
 
-# Most landed files whose header rows are broadcast to the line parser.
-MAX_BROADCAST_FILES = 100_000
-
-
-def few_files(spark: SparkSession, landing_dir: str) -> bool:
-    """True when the landing folder holds at most MAX_BROADCAST_FILES files.
-
-    The count comes from the file listing Spark makes anyway, not from the data.
-    """
-    reader = spark.read.option("recursiveFileLookup", "true").text(landing_dir)
-    return len(reader.inputFiles()) <= MAX_BROADCAST_FILES
-
-
 def landed_records(spark: SparkSession, landing_dir: str) -> tuple[DataFrame, DataFrame]:
     """(records, quarantine) of every landed file under ``landing_dir``."""
     lines, heads = read_lines_and_heads(spark, landing_dir)
-    return csv_records.split_records(lines, broadcast_headers=few_files(spark, landing_dir), heads=heads)
+    return csv_records.split_records(lines, heads=heads)
 
 
 def silver_from_records(records: DataFrame) -> DataFrame:

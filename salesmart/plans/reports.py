@@ -416,10 +416,11 @@ KPI_TOTAL_SALES_SQL = with_silver(
 
 _REPEAT_SQL = """
 , per AS (SELECT {keys}customer_id, count(*) AS n FROM silver
-          WHERE customer_id IS NOT NULL {extra} GROUP BY {keys}customer_id)
-SELECT {keys}CAST(count(*) AS BIGINT) AS customers,
-       CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS repeat_customers,
-       CASE WHEN count(*) <> 0 THEN 100.0 * CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) END
+          WHERE true {extra} GROUP BY {keys}customer_id)
+SELECT {keys}CAST(count(customer_id) AS BIGINT) AS customers,
+       CAST(count(customer_id) FILTER (WHERE n >= 2) AS BIGINT) AS repeat_customers,
+       CASE WHEN count(customer_id) <> 0
+           THEN 100.0 * CAST(count(customer_id) FILTER (WHERE n >= 2) AS DOUBLE) / count(customer_id) END
            AS repeat_customer_pct
 FROM per {group}
 """

@@ -1 +1 @@
-"""Sources: lake tables, landed CSV files and the synthetic order generator."""
+"""Sources: lake tables, landed CSV files, and intermediate tables in the shared folder."""

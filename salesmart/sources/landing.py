@@ -15,6 +15,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesmart.sources.shared import stored
+
 _SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?")
 
 
@@ -25,6 +27,8 @@ def _path_without_scheme(root: str) -> str:
 def relative_name(path_col, root: str):
     """The part of a file URI after ``root``: the file's name inside the landing folder."""
     base = _path_without_scheme(root) + "/"
+    # Paths come as URIs, in which a plus sign stands for itself.
+    path_col = F.url_decode(F.replace(path_col, F.lit("+"), F.lit("%2B")))
     start = F.locate(base, path_col) + F.lit(len(base))
     found = F.locate(base, path_col)
     return F.when(found > 0, path_col.substr(start, F.lit(1 << 30))).otherwise(path_col)
@@ -90,8 +94,9 @@ def read_lines_and_heads(spark: SparkSession, root: str) -> tuple[DataFrame, Dat
     relative to ``root``.
     """
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
-    raw = scan_lines(reader)
-    splits = split_table(raw)
+    # Stored once: a second scan could cut the files elsewhere and lose lines.
+    raw = stored(scan_lines(reader), "landed-lines")
+    splits = stored(split_table(raw), "landed-splits")
     name = relative_name(F.col("_path"), root).alias("file_name")
     lines = number_lines(raw, splits).select(name, "line_no", "line")
     heads = first_lines(splits).select(name, "line_no", "line")

@@ -14,20 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import csv_records
-from salesmart.plans.files import MAX_BROADCAST_FILES
 from salesmart.plans.storage import input_key, job_dir
 from salesmart.sources.landing import file_columns, number_lines, relative_name
 from salesmart.streaming.common import append_batch, run_available_now
 
 
-def _ingest_batch(landing_dir: str, bronze_dir: str, quarantine_dir: str, broadcast_headers: bool):
+def _ingest_batch(landing_dir: str, bronze_dir: str, quarantine_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             numbered = number_lines(batch.withColumn("_seq", F.monotonically_increasing_id())).select(
                 relative_name(F.col("_path"), landing_dir).alias("file_name"), "line_no", "line"
             )
-            records, quarantine = csv_records.split_records(numbered, broadcast_headers=broadcast_headers)
+            records, quarantine = csv_records.split_records(numbered)
             stamped = records.withColumn("ingestion_ts", F.current_timestamp())
             append_batch(stamped, bronze_dir, batch_id)
             append_batch(quarantine, quarantine_dir, batch_id)
@@ -49,7 +48,7 @@ def start_csv_stream(
     """Starts the stream that watches ``landing_dir`` for new CSV files.
 
     At most ``files_per_batch`` files (oldest first) go into one micro-batch,
-    which bounds the work and the headers broadcast per batch.
+    which bounds the work per batch.
     """
     source = (
         spark.readStream.format("text")
@@ -60,9 +59,8 @@ def start_csv_stream(
     )
     writer = (
         file_columns(source)
-        # A micro-batch holds at most files_per_batch files, so that bounds the headers broadcast.
         .writeStream.foreachBatch(
-            _ingest_batch(landing_dir, bronze_dir, quarantine_dir, files_per_batch <= MAX_BROADCAST_FILES)
+            _ingest_batch(landing_dir, bronze_dir, quarantine_dir)
         )
         .option("checkpointLocation", checkpoint_dir)
     )

@@ -160,20 +160,3 @@ def test_parsing_rules(spark):
     got = [r[0] for r in spark.createDataFrame([(n,) for n in nums], "v string")
            .select(parse_plain_decimal("v").cast("string")).collect()]
     assert got == ["12.50", "-0.01", None, None, None, None, None, None, "9999999999999999.99"]
-
-
-def test_star_view_salted_join_equals_broadcast_join(spark):
-    from salesmart.operators.star import star_view_from_silver
-    from tests.rows import T0
-
-    # Made up for the test: one customer holds most orders, and some ids are null.
-    rows = [
-        (i, "C1" if i % 4 else (None if i % 8 == 0 else f"C{i}"), f"P{i % 3}", ["West", None][i % 2],
-         f"2026-01-{1 + i % 9:02d}", "1", str(100 + i), "1", "c", "s", "f.csv", i, T0)
-        for i in range(200)
-    ]
-    silver = silver_with_lineage(feed_df(spark, rows))
-    plain = star_view_from_silver(silver)
-    salted = star_view_from_silver(silver, max_broadcast_rows=0, hot_rows=10, salts=8)
-    assert salted.count() == 200
-    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)

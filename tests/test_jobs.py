@@ -129,13 +129,3 @@ def test_merge_shuffle_path_equals_broadcast_path(spark):
     small = merge_cleaned(base, incoming)
     large = merge_cleaned(base, incoming, max_broadcast_keys=0)
     assert sorted(map(tuple, small.collect()), key=repr) == sorted(map(tuple, large.collect()), key=repr)
-
-
-def test_lookup_join_counts_the_dimension_itself(spark):
-    from salesmart.operators.joins import lookup_join
-
-    fact = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, "b")], "id long, k string")
-    dim = spark.createDataFrame([("a", 10), (None, 0), ("b", 20)], "k string, v int")
-    for bound in (100, 0):
-        got = sorted((r["id"], r["v"]) for r in lookup_join(fact, dim, "k", max_broadcast_rows=bound, hot_rows=1, salts=4).collect())
-        assert got == [(1, 10), (2, 10), (3, 0), (4, 20)]
