@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -22,21 +21,12 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
-def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame | None:
-    """Rows committed by micro-batches before ``batch_id`` (None before the first).
-
-    The schema is given, since batches that had no rows leave a folder without files.
-    """
-    if not path_exists(spark, path):
+def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """Rows committed by micro-batches before ``batch_id``; None before the first that had rows."""
+    written = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*")
+    if not written.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(written):
         return None
-    whole = StructType([f for f in schema if f.name != "batch_id"] + [StructField("batch_id", LongType())])
-    return spark.read.schema(whole).parquet(path).where(F.col("batch_id") < batch_id)
+    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
 
 def run_available_now(query) -> None:
