@@ -8,8 +8,9 @@ that meet under a shingle are compared unless their sizes, the shingle's place
 in each (positional filter), or how their shingles spread over four classes
 (suffix filter) already rule the similarity out.
 
+Documents with equal sets are linked at once and stand under a shingle as one.
 A group of n copies has n * n links, but its connections need only n: first each
-document under a shingle is compared with one of them, and links found so join
+set under a shingle is compared with one of them, and links found so join
 components. Then only documents of different components are still compared, each
 pair once. Every connection is found, none is skipped.
 
@@ -64,59 +65,73 @@ def _counter(grams: np.ndarray) -> np.ndarray:
     return (grams & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
+def _digests(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A hash of every text's whole set."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams ^ np.uint64(SHINGLE_WORDS)))])
+    return mix(sums[first[1:]] - sums[first[:-1]]).view(np.int64)
+
+
 def _sizes_and_counts(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Every document's number of shingles, and how many documents hold the shingles of each counter."""
+    """Every document's number of shingles and hash of its set, and how many documents hold the shingles of each counter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in text_blocks(batches):
             grams, first = shingle_sets(batch.column("text"))
             counts += np.bincount(_counter(grams), minlength=COUNTERS)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_shingles": pa.array(np.diff(first), pa.int64()),
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_shingles": pa.array(np.diff(first), pa.int64()), "digest": pa.array(_digests(grams, first)),
                                               "slice": pa.nulls(batch.num_rows, pa.int32()), "counts": pa.nulls(batch.num_rows, pa.binary())})
         if counts.any():
             parts = [c.astype("<i8").tobytes() for c in counts.reshape(-1, SLICE)]
             none = pa.nulls(len(parts), pa.int64())
-            yield pa.RecordBatch.from_pydict({"doc_id": none, "n_shingles": none, "slice": pa.array(range(len(parts)), pa.int32()), "counts": pa.array(parts)})
+            yield pa.RecordBatch.from_pydict({"doc_id": none, "n_shingles": none, "digest": none, "slice": pa.array(range(len(parts)), pa.int32()), "counts": pa.array(parts)})
 
     def add(part: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(c.as_py(), "<i8") for c in part.column("counts"))
         return pa.table({"slice": part.column("slice")[:1], "counts": pa.array([total.tobytes()])})
 
-    both = stored(docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, slice int, counts binary"), "shingle-counts")
+    both = stored(docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, digest bigint, slice int, counts binary"), "shingle-counts")
     summed = both.where("slice IS NOT NULL").select("slice", "counts").groupBy("slice").applyInArrow(add, "slice int, counts binary").collect()
     counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r["counts"], "<i8") for r in sorted(summed))])
-    return both.where("slice IS NULL").select("doc_id", "n_shingles"), np.minimum(counts, 2**31 - 1).astype(np.int32)
+    return both.where("slice IS NULL").select("doc_id", "n_shingles", "digest"), np.minimum(counts, 2**31 - 1).astype(np.int32)
 
 
 def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """One row per document and shingle of its prefix: ``at`` is its place, ``spread`` the share of each of four classes in 255ths, rounded up."""
+    """One row per document and shingle of its prefix: ``at`` is its place, ``spread`` the share of each of four classes in 255ths, rounded up.
+
+    Of equal sets that are read together only one is filed.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             grams, first = shingle_sets(batch.column("text"))
-            size = np.diff(first)
+            size, digests = np.diff(first), _digests(grams, first)
             text_of = np.repeat(np.arange(len(size)), size)
+            new = np.zeros(len(size), bool)
+            new[np.unique(digests, return_index=True)[1]] = True
             spread = np.zeros(len(size), np.uint32)
             for c in range(4):
                 held = np.bincount(text_of[grams >> np.uint64(62) == c], minlength=len(size))
                 spread |= (-(-255 * held // np.maximum(size, 1))).astype(np.uint32) << np.uint32(8 * c)
             order = np.lexsort((grams, counts[_counter(grams)] if len(grams) else grams, text_of))
             at = np.arange(len(grams)) - np.repeat(first[:-1], size)
-            kept = at < (size - (ALIKE * size + 99) // 100 + 1)[text_of]
+            kept = new[text_of] & (at < (size - (ALIKE * size + 99) // 100 + 1)[text_of])
             text_of = text_of[kept]
             yield pa.RecordBatch.from_pydict({
-                "gram": pa.array(grams[order][kept].view(np.int64)), "doc_id": batch.column("doc_id").take(pa.array(text_of)),
+                "gram": pa.array(grams[order][kept].view(np.int64)), "digest": pa.array(digests[text_of]), "doc_id": batch.column("doc_id").take(pa.array(text_of)),
                 "size": pa.array(size[text_of], pa.int32()), "at": pa.array(at[kept], pa.int32()), "spread": pa.array(spread[text_of].view(np.int32)),
             })
 
-    return docs.where("doc_id IS NOT NULL").mapInArrow(run, "gram bigint, doc_id bigint, size int, at int, spread int")
+    return docs.where("doc_id IS NOT NULL").mapInArrow(run, "gram bigint, digest bigint, doc_id bigint, size int, at int, spread int")
 
 
 def _may_be_alike(a: str, b: str) -> Column:
-    """Length, positional and suffix filters: an upper bound of the overlap against what the similarity needs."""
+    """Length, positional and suffix filters: an upper bound of the overlap against what the similarity needs.
+
+    The positional bound holds at the first shingle that both share, in the order of rarity: alike sets pass there at least.
+    """
     need = f"{ALIKE} * ({a}.size + {b}.size)"
-    after = f"1 + least({a}.at, {b}.at) + least({a}.size - {a}.at, {b}.size - {b}.at) - 1"
+    after = f"least({a}.size - {a}.at, {b}.size - {b}.at)"
     share = lambda s, c: f"{s}.size * bigint(shiftright({s}.spread, {8 * c}) & 255) / 255"
     spread = " + ".join(f"least({share(a, c)}, {share(b, c)})" for c in range(4))
     return F.expr(f"100 * least({a}.size, {b}.size) >= {ALIKE} * greatest({a}.size, {b}.size) "
@@ -130,23 +145,28 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     has bound the overlap from above. Only pairs that pass bring their whole sets.
     """
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             grams, first = shingle_sets(batch.column("text"))
-            data = pa.py_buffer(np.ascontiguousarray(grams))
-            hashes = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer((8 * first).astype(np.int32)), data])
             held = np.zeros((batch.num_rows, CLASSES), bool)
             held[np.repeat(np.arange(batch.num_rows), np.diff(first)), (grams & np.uint64(CLASSES - 1)).astype(int)] = True
-            bits = pa.array([row.tobytes() for row in np.packbits(held, axis=1)], pa.binary())
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "size": pa.array(np.diff(first), pa.int64()), "bits": bits, "grams": hashes})
+            packed = pa.array([row.tobytes() for row in np.packbits(held, axis=1)], pa.binary())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "size": pa.array(np.diff(first), pa.int64()), "bits": packed})
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = lambda c: np.array([np.frombuffer(v.as_buffer(), np.uint64) for v in batch.column(c)], np.uint64).reshape(batch.num_rows, CLASSES // 64)
-            x, y, n, m = bits("x"), bits("y"), np.asarray(batch.column("n")), np.asarray(batch.column("m"))
+            held = lambda c: np.array([np.frombuffer(v.as_buffer(), np.uint64) for v in batch.column(c)], np.uint64).reshape(batch.num_rows, CLASSES // 64)
+            x, y, n, m = held("x"), held("y"), np.asarray(batch.column("n")), np.asarray(batch.column("m"))
             most = np.minimum(n - np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64), m - np.bitwise_count(y & ~x).sum(axis=1, dtype=np.int64))
             yield batch.select(["a", "b"]).filter(pa.array((100 + ALIKE) * most >= ALIKE * (n + m)))
 
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches):
+            grams, first = shingle_sets(batch.column("text"))
+            data = pa.py_buffer(np.ascontiguousarray(grams))
+            hashes = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer((8 * first).astype(np.int32)), data])
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "grams": hashes})
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = []
@@ -157,28 +177,42 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 alike.append(100 * shared >= ALIKE * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    own = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id bigint, size bigint, bits binary, grams binary"), "shingle-sets")
-    side = lambda pair, **named: own.select(F.col("doc_id").alias(pair), *(F.col(c).alias(name) for name, c in named.items()))
-    close = pairs.join(side("b", y="bits", m="size"), "b").join(side("a", x="bits", n="size"), "a")
+    def held_by(pairs: DataFrame) -> DataFrame:
+        return docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
+
+    own = stored(held_by(pairs).mapInArrow(bits, "doc_id bigint, size bigint, bits binary"), "shingle-bits")
+    close = pairs.join(own.toDF("b", "m", "y"), "b").join(own.toDF("a", "n", "x"), "a")
     pairs = stored(close.select("a", "b", "x", "y", "n", "m").mapInArrow(bound, "a bigint, b bigint"), "pairs")
-    both = pairs.join(side("b", y="grams"), "b").join(side("a", x="grams"), "a")
+    own = stored(held_by(pairs).mapInArrow(sets, "doc_id bigint, grams binary"), "shingle-sets")
+    both = pairs.join(own.toDF("b", "y"), "b").join(own.toDF("a", "x"), "a")
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _equal_sets(sizes: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) of documents to that with the least id among those of the same set."""
+    same = ["n_shingles", "digest"]
+    held = sizes.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    repeated = held.groupBy(same).agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("high")).where("a < high")
+    return held.join(repeated, same).where("a < doc_id").select("a", F.col("doc_id").alias("b"))
+
+
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """Every document's number of shingles and the least id among its direct and indirect near copies."""
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sizes, counts = _sizes_and_counts(docs)
-    filed = _prefixes(docs, counts)
-    met = filed.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").drop("high")
-    shared = stored(filed.join(met, "gram").select("gram", "low", F.struct("doc_id", "size", "at", "spread").alias("d")), "shared-shingles")
-    pair = lambda a, b: (F.col(f"{a}.doc_id").alias("a"), F.col(f"{b}.doc_id").alias("b"))
-
-    first = shared.where("d.doc_id = low").select("gram", F.col("d").alias("h"))
-    others = shared.where("d.doc_id > low").drop("low")
+    # One shuffle serves both the search for the shingles of several sets and the join with them.
+    filed = _prefixes(docs, counts).repartition("gram")
+    whole = F.struct("digest", "doc_id", "size", "at", "spread")
+    met = filed.groupBy("gram").agg(F.min(whole).alias("hub"), F.max("digest").alias("high")).where("hub.digest < high")
+    met = met.select("gram", F.col("hub.digest").alias("low"))
+    once = filed.join(met, "gram").groupBy("gram", "low", "digest", "size", "at", "spread").agg(F.min("doc_id").alias("doc_id"))
+    shared = stored(once.select("gram", (F.col("digest") == F.col("low")).alias("hub"), F.struct("doc_id", "size", "at", "spread").alias("d")), "shared-shingles")
+    pair = lambda a, b: (F.least(f"{a}.doc_id", f"{b}.doc_id").alias("a"), F.greatest(f"{a}.doc_id", f"{b}.doc_id").alias("b"))
+
+    first = shared.where("hub").select("gram", F.col("d").alias("h"))
+    others = shared.where("NOT hub").drop("hub")
     star = stored(others.join(first, "gram").where(_may_be_alike("h", "d")).select(*pair("h", "d")).distinct(), "pairs")
-    links = stored(_verified(docs, star), "links")
+    links = stored(_equal_sets(sizes).unionByName(_verified(docs, star)), "links")
     reached = components(links)
 
     # What is left: documents under one shingle that the first comparisons did not connect.
