@@ -16,7 +16,7 @@ from salesmart.operators import csv_records
 from salesmart.operators.dedup import keep_first
 from salesmart.operators.silver import add_load_time, clean_orders
 from salesmart.plans.medallion import BRONZE, build_layers, run_time
-from salesmart.plans.storage import job_dir, write_parquet
+from salesmart.plans.storage import run_dir, write_parquet
 from salesmart.schemas import RAW_COLUMNS
 from salesmart.sources.landing import read_lines_and_heads
 
@@ -63,7 +63,7 @@ def write_bronze_from_files(
 
 def bronze_ingest_csv(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Landed files into the bronze table, malformed lines quarantined; bronze read back."""
-    bronze, _, _ = write_bronze_from_files(spark, landing_dir, job_dir(spark, "files_bronze"), run_ts)
+    bronze, _, _ = write_bronze_from_files(spark, landing_dir, run_dir(spark, "files_bronze"), run_ts)
     return bronze
 
 
@@ -93,7 +93,7 @@ def silver_from_files(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def medallion_refresh_csv(spark: SparkSession, landing_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """The whole layered job from landed files, with gates before gold."""
-    lake_dir = job_dir(spark, "files_medallion")
+    lake_dir = run_dir(spark, "files_medallion")
     records, quarantine = landed_records(spark, landing_dir)
     write_parquet(quarantine, f"{lake_dir}/{QUARANTINE}")
     bronze_rows = add_load_time(records, run_time(run_ts))

@@ -1,7 +1,7 @@
 """Incremental refresh: merge a later delivery into silver and refresh the KPIs.
 
-Silver versions are written side by side (``silver_sales/version=<n>``) and the
-catalog table ``silver_sales`` is pointed at the newest one, so a reader never
+Silver versions are written side by side (``silver_sales/version=<n>``), in a new
+folder for every run, and the catalog table ``silver_sales`` is pointed at the newest one, so a reader never
 sees a half-written table and the previous version stays readable.
 """
 
@@ -13,7 +13,7 @@ from salesmart.operators import kpis
 from salesmart.operators.merge import merge_cleaned
 from salesmart.operators.silver import silver_with_lineage
 from salesmart.plans.reports import KPI_DASHBOARD_SQL, SILVER_SALES_SQL
-from salesmart.plans.storage import job_dir, publish, write_parquet
+from salesmart.plans.storage import run_dir, publish, write_parquet
 from salesmart.schemas import SILVER_COLUMNS
 from salesmart.sources.tables import read_feed
 
@@ -36,7 +36,7 @@ def upsert_silver(
 
 def merged_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver built from txn_feed, then txn_increment upserted into it (two versions)."""
-    lake_dir = job_dir(spark, "incremental")
+    lake_dir = run_dir(spark, "incremental")
     first = f"{lake_dir}/{SILVER}/version=1"
     second = f"{lake_dir}/{SILVER}/version=2"
     write_parquet(silver_with_lineage(read_feed(spark, data_dir, "txn_feed")), first)
@@ -55,7 +55,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_dashboard_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replaces the kpi_dashboard table from the merged silver and returns it."""
     silver = merged_silver(spark, data_dir)
-    path = f"{job_dir(spark, 'incremental')}/{KPI}"
+    path = f"{run_dir(spark, 'incremental')}/{KPI}"
     write_parquet(kpis.kpi_dashboard(silver), path)
     publish(spark, KPI, path)
     return spark.read.parquet(path)

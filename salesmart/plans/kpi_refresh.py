@@ -19,7 +19,7 @@ from salesmart.operators.quality import enforce_gates
 from salesmart.operators.silver import silver_with_lineage
 from salesmart.plans import reports
 from salesmart.plans.medallion import write_silver
-from salesmart.plans.storage import job_dir, write_parquet, written_tables
+from salesmart.plans.storage import run_dir, write_parquet, written_tables
 from salesmart.sources.tables import read_feed
 
 
@@ -63,7 +63,7 @@ def refresh_kpis(spark: SparkSession, silver: DataFrame, lake_dir: str, parallel
 
 def kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes silver from the feed once, then all KPI tables; returns (table, rows)."""
-    lake_dir = job_dir(spark, "kpis")
+    lake_dir = run_dir(spark, "kpis")
     silver, _ = write_silver(spark, silver_with_lineage(read_feed(spark, data_dir)), lake_dir)
     return written_tables(spark, refresh_kpis(spark, silver, lake_dir))
 

@@ -24,7 +24,7 @@ from salesmart.operators import dimensions, kpis, star
 from salesmart.operators.quality import MIN_ROWS, enforce_gates
 from salesmart.operators.silver import add_load_time, silver_with_lineage
 from salesmart.plans.reports import with_silver
-from salesmart.plans.storage import job_dir, publish, spread_narrow, write_parquet, written_tables
+from salesmart.plans.storage import run_dir, publish, spread_narrow, write_parquet, written_tables
 from salesmart.schemas import ARRIVAL_ORDER
 from salesmart.sources.tables import check_raw_columns, read_feed
 
@@ -131,19 +131,19 @@ def refresh(
 
 def medallion_refresh(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Full refresh from the feed in ``data_dir``: eight tables, gated gold."""
-    return refresh(spark, read_feed(spark, data_dir), job_dir(spark, "medallion"), run_ts)
+    return refresh(spark, read_feed(spark, data_dir), run_dir(spark, "medallion"), run_ts)
 
 
 def silver_fact_kpi_refresh(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Refresh of bronze, silver, fact_sales and kpi_dashboard only, gated."""
     return refresh(
-        spark, read_feed(spark, data_dir), job_dir(spark, "silver_fact_kpi"), run_ts, with_dimensions=False
+        spark, read_feed(spark, data_dir), run_dir(spark, "silver_fact_kpi"), run_ts, with_dimensions=False
     )
 
 
 def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes silver, then the fact table and the four keyed dimensions."""
-    lake_dir = job_dir(spark, "star")
+    lake_dir = run_dir(spark, "star")
     silver, _ = write_silver(spark, silver_with_lineage(read_feed(spark, data_dir)), lake_dir)
     counts = []
     for name, df in gold_tables(silver, with_dimensions=True).items():
@@ -154,13 +154,13 @@ def gold_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_load(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Writes the bronze table (every feed row plus the load time) and reads it back."""
-    bronze, _ = write_bronze(spark, read_feed(spark, data_dir), job_dir(spark, "bronze"), run_time(run_ts))
+    bronze, _ = write_bronze(spark, read_feed(spark, data_dir), run_dir(spark, "bronze"), run_time(run_ts))
     return bronze
 
 
 def managed_tables(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """Publishes bronze, silver, fact and KPI tables by name and counts them back by name."""
-    lake_dir = job_dir(spark, "managed")
+    lake_dir = run_dir(spark, "managed")
     ts = run_time(run_ts)
     _, _ = write_bronze(spark, read_feed(spark, data_dir), lake_dir, ts)
     publish(spark, BRONZE, f"{lake_dir}/{BRONZE}")

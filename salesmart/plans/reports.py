@@ -19,7 +19,7 @@ from salesmart.operators import audit, dimensions, kpis, quality, star
 from salesmart.operators.dedup import dedup_orders as _dedup
 from salesmart.operators.silver import silver_with_lineage
 from salesmart.schemas import ARRIVAL_ORDER, SILVER_COLUMNS
-from salesmart.plans.storage import input_key, job_dir, write_parquet
+from salesmart.plans.storage import run_dir, write_parquet
 from salesmart.sources.tables import read_feed
 
 FEED = "txn_feed"
@@ -352,7 +352,7 @@ def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     written once to the lake and read back: the deduplication runs once instead
     of once per dimension.
     """
-    path = f"{job_dir(spark, 'star_view')}/{input_key(data_dir)}/silver_sales"
+    path = f"{run_dir(spark, 'star_view')}/silver_sales"
     write_parquet(silver(spark, data_dir), path)
     return star.star_view_from_silver(spark.read.parquet(path))
 

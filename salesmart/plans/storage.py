@@ -9,6 +9,7 @@ written to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -37,6 +38,11 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{lake_root(spark)}/salesmart/{job}"
 
 
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job, so that tables of earlier runs stay readable."""
+    return f"{job_dir(spark, job)}/run-{uuid.uuid4().hex}"
+
+
 def input_key(path: str) -> str:
     """A short stable key of an input folder and this library version.
 
@@ -78,9 +84,14 @@ def spread_narrow(df: DataFrame) -> DataFrame:
 def publish(spark: SparkSession, name: str, path: str) -> None:
     """Points the catalog table ``name`` at the Parquet folder ``path``.
 
-    An earlier table of that name is dropped first; it is an external table, so
-    dropping it leaves the data in place.
+    A table of that name with the same columns is moved there in one step. One
+    with other columns is dropped first; it is external, so its data stay.
     """
+    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+        return
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
 

@@ -5,11 +5,12 @@ import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.operators.merge import merge_delivery
 from salesmart.operators.quality import GateFailed, quality_gates
 from salesmart.operators.silver import silver_sales, silver_with_lineage
-from salesmart.plans import exports, medallion
+from salesmart.plans import exports, incremental, medallion
 from tests.rows import T0, feed_df, feed_rows
 
 RUN = datetime(2026, 7, 15, tzinfo=timezone.utc)
@@ -60,12 +61,13 @@ def test_merge_replay_is_a_no_op_and_late_rows_win(spark):
 
 
 def test_csv_folder_round_trip_keeps_nulls_empty_text_and_spaces(spark, scratch):
-    # Made up for the test: text with edge spaces, quotes, commas and an empty string.
-    rows = [(1, " Pacific ", 'say "hi", ok', ""), (2, None, None, None)]
+    # Made up for the test: text with edge spaces, quotes, commas, line breaks and an empty string.
+    rows = [(1, " Pacific ", 'say "hi", ok', ""), (2, None, None, None), (3, "two\nlines", "a\r\nb\rc", "\\")]
     df = spark.createDataFrame(rows, "id long, a string, b string, c string")
     path = f"{scratch}/csv"
     exports.write_csv_folder(df, path)
     exports.write_csv_folder(df, path)
+    assert any('" Pacific "' in open(part, encoding="utf-8").read() for part in glob.glob(f"{path}/part-*"))
     back = exports.read_csv_folder(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
@@ -73,8 +75,6 @@ def test_csv_folder_round_trip_keeps_nulls_empty_text_and_spaces(spark, scratch)
 def test_single_csv_file(spark, scratch):
     rows = [(" North ", 1.5), (None, 2.0), ("East", None), ("a,b", 3.25)]
     df = spark.createDataFrame(rows, "region string, v double")
-    from pyspark.sql import functions as F
-
     dest = f"{scratch}/out/kpi.csv"
     exports.write_single_csv(spark, df, [F.asc_nulls_last("region")], dest)
     exports.write_single_csv(spark, df, [F.asc_nulls_last("region")], dest)  # replaces the first export
@@ -83,6 +83,20 @@ def test_single_csv_file(spark, scratch):
     assert text.split("\n") == ["region,v", '" North ",1.5', "East,", '"a,b",3.25', ",2.0", ""]
 
 
+def test_a_second_run_leaves_the_first_result_readable(spark, scratch):
+    feed_df(spark).write.parquet(f"{scratch}/txn_feed.parquet")
+    feed_df(spark).write.parquet(f"{scratch}/txn_increment.parquet")
+    first = incremental.silver_incremental_merge(spark, scratch)
+    second = incremental.silver_incremental_merge(spark, scratch)
+    assert first.count() == second.count() == spark.table("silver_sales").count() > 0
+
+
+def test_gold_export_keeps_line_breaks_in_a_region(spark, scratch):
+    # Made up for the test: a region with a line break and an edge space.
+    feed_df(spark).withColumn("region", F.lit("North\nWest ")).write.parquet(f"{scratch}/txn_feed.parquet")
+    assert [(r["line_no"], r["region"]) for r in exports.gold_csv_export(spark, scratch).collect()] == [(2, "North\nWest ")]
+
+
 def test_bronze_rejects_missing_columns(spark, scratch):
     from salesmart.sources.tables import MissingColumns
 
