@@ -10,9 +10,11 @@ in each (positional filter), or how their shingles spread over four classes
 
 Documents with equal sets are linked at once and stand under a shingle as one.
 A group of n copies has n * n links, but its connections need only n: first each
-set under a shingle is compared with one of them, and links found so join
-components. Then only documents of different components are still compared, each
-pair once. Every connection is found, none is skipped.
+set under a shingle is compared with the most usual of them, whose shingles the
+most documents hold. That is the original rather than an edited copy, and copies
+are closer to it than to each other. Links found so join components. Then only
+documents of different components are still compared, each pair once. Every
+connection is found, none is skipped.
 
 Defined cases: a document with fewer than five words has its whole word sequence
 as one shingle; one without words, or a null text, has no shingle and no link;
@@ -97,11 +99,14 @@ def _sizes_and_counts(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
 
 def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """One row per document and shingle of its prefix: ``at`` is its place, ``spread`` the share of each of four classes in 255ths, rounded up.
+    """One row per document and shingle of its prefix: ``at`` is its place, ``spread`` the share of each of four classes in 255ths, rounded up,
+    ``usual`` the mean logarithm of how many documents hold the set's shingles.
 
     Of equal sets that are read together only one is filed.
     """
 
+    logs = (64 * np.log2(np.maximum(counts, 1))).astype(np.int16)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             grams, first = shingle_sets(batch.column("text"))
@@ -113,6 +118,8 @@ def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             for c in range(4):
                 held = np.bincount(text_of[grams >> np.uint64(62) == c], minlength=len(size))
                 spread |= (-(-255 * held // np.maximum(size, 1))).astype(np.uint32) << np.uint32(8 * c)
+            held = np.concatenate([[0], np.cumsum(logs[_counter(grams)], dtype=np.int64)]) if len(grams) else np.zeros(1, np.int64)
+            usual = (held[first[1:]] - held[first[:-1]]) // np.maximum(size, 1)
             order = np.lexsort((grams, counts[_counter(grams)] if len(grams) else grams, text_of))
             at = np.arange(len(grams)) - np.repeat(first[:-1], size)
             kept = new[text_of] & (at < (size - (ALIKE * size + 99) // 100 + 1)[text_of])
@@ -120,9 +127,10 @@ def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "gram": pa.array(grams[order][kept].view(np.int64)), "digest": pa.array(digests[text_of]), "doc_id": batch.column("doc_id").take(pa.array(text_of)),
                 "size": pa.array(size[text_of], pa.int32()), "at": pa.array(at[kept], pa.int32()), "spread": pa.array(spread[text_of].view(np.int32)),
+                "usual": pa.array(usual[text_of], pa.int32()),
             })
 
-    return docs.where("doc_id IS NOT NULL").mapInArrow(run, "gram bigint, digest bigint, doc_id bigint, size int, at int, spread int")
+    return docs.where("doc_id IS NOT NULL").mapInArrow(run, "gram bigint, digest bigint, doc_id bigint, size int, at int, spread int, usual int")
 
 
 def _may_be_alike(a: str, b: str) -> Column:
@@ -202,11 +210,10 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     sizes, counts = _sizes_and_counts(docs)
     # One shuffle serves both the search for the shingles of several sets and the join with them.
     filed = _prefixes(docs, counts).repartition("gram")
-    whole = F.struct("digest", "doc_id", "size", "at", "spread")
-    met = filed.groupBy("gram").agg(F.min(whole).alias("hub"), F.max("digest").alias("high")).where("hub.digest < high")
-    met = met.select("gram", F.col("hub.digest").alias("low"))
-    once = filed.join(met, "gram").groupBy("gram", "low", "digest", "size", "at", "spread").agg(F.min("doc_id").alias("doc_id"))
-    shared = stored(once.select("gram", (F.col("digest") == F.col("low")).alias("hub"), F.struct("doc_id", "size", "at", "spread").alias("d")), "shared-shingles")
+    sets = filed.groupBy("gram").agg(F.max(F.struct("usual", "digest")).alias("most"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+    met = sets.where("low < high").select("gram", F.col("most.digest").alias("most_usual"))
+    once = filed.join(met, "gram").groupBy("gram", "most_usual", "digest", "size", "at", "spread").agg(F.min("doc_id").alias("doc_id"))
+    shared = stored(once.select("gram", (F.col("digest") == F.col("most_usual")).alias("hub"), F.struct("doc_id", "size", "at", "spread").alias("d")), "shared-shingles")
     pair = lambda a, b: (F.least(f"{a}.doc_id", f"{b}.doc_id").alias("a"), F.greatest(f"{a}.doc_id", f"{b}.doc_id").alias("b"))
 
     first = shared.where("hub").select("gram", F.col("d").alias("h"))
@@ -223,7 +230,7 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     other = open_.select("gram", F.col("d").alias("e"), F.col("c").alias("c2"))
     rest = open_.join(other, "gram").where("d.doc_id < e.doc_id AND c <> c2").where(_may_be_alike("d", "e")).select(*pair("d", "e")).distinct()
     rest = stored(rest.join(star, ["a", "b"], "left_anti"), "pairs")
-    every = links.unionByName(_verified(docs, rest))
+    every = reached.select(F.col("component").alias("a"), F.col("id").alias("b")).unionByName(_verified(docs, rest))
     found = components(every).select(F.col("id").alias("doc_id"), "component")
     return sizes.join(found, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
