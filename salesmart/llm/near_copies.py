@@ -100,7 +100,7 @@ def _sizes_and_counts(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
 def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     """One row per document and shingle of its prefix: ``at`` is its place, ``spread`` the share of each of four classes in 255ths, rounded up,
-    ``usual`` the mean logarithm of how many documents hold the set's shingles.
+    ``odd`` is low if many documents hold the set's shingles: minus the mean logarithm of their counts.
 
     Of equal sets that are read together only one is filed.
     """
@@ -119,7 +119,7 @@ def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                 held = np.bincount(text_of[grams >> np.uint64(62) == c], minlength=len(size))
                 spread |= (-(-255 * held // np.maximum(size, 1))).astype(np.uint32) << np.uint32(8 * c)
             held = np.concatenate([[0], np.cumsum(logs[_counter(grams)], dtype=np.int64)]) if len(grams) else np.zeros(1, np.int64)
-            usual = (held[first[1:]] - held[first[:-1]]) // np.maximum(size, 1)
+            odd = (held[first[:-1]] - held[first[1:]]) // np.maximum(size, 1)
             order = np.lexsort((grams, counts[_counter(grams)] if len(grams) else grams, text_of))
             at = np.arange(len(grams)) - np.repeat(first[:-1], size)
             kept = new[text_of] & (at < (size - (ALIKE * size + 99) // 100 + 1)[text_of])
@@ -127,10 +127,10 @@ def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "gram": pa.array(grams[order][kept].view(np.int64)), "digest": pa.array(digests[text_of]), "doc_id": batch.column("doc_id").take(pa.array(text_of)),
                 "size": pa.array(size[text_of], pa.int32()), "at": pa.array(at[kept], pa.int32()), "spread": pa.array(spread[text_of].view(np.int32)),
-                "usual": pa.array(usual[text_of], pa.int32()),
+                "odd": pa.array(odd[text_of], pa.int32()),
             })
 
-    return docs.where("doc_id IS NOT NULL").mapInArrow(run, "gram bigint, digest bigint, doc_id bigint, size int, at int, spread int, usual int")
+    return docs.where("doc_id IS NOT NULL").mapInArrow(run, "gram bigint, digest bigint, doc_id bigint, size int, at int, spread int, odd int")
 
 
 def _may_be_alike(a: str, b: str) -> Column:
@@ -208,22 +208,24 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     """Every document's number of shingles and the least id among its direct and indirect near copies."""
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sizes, counts = _sizes_and_counts(docs)
-    # One shuffle serves both the search for the shingles of several sets and the join with them.
+    # One shuffle serves both the search for the shingles of several sets and the join with them,
+    # as long as both sides use the same columns.
     filed = _prefixes(docs, counts).repartition("gram")
-    sets = filed.groupBy("gram").agg(F.max(F.struct("usual", "digest")).alias("most"), F.min("digest").alias("low"), F.max("digest").alias("high"))
-    met = sets.where("low < high").select("gram", F.col("most.digest").alias("most_usual"))
-    once = filed.join(met, "gram").groupBy("gram", "most_usual", "digest", "size", "at", "spread").agg(F.min("doc_id").alias("doc_id"))
-    shared = stored(once.select("gram", (F.col("digest") == F.col("most_usual")).alias("hub"), F.struct("doc_id", "size", "at", "spread").alias("d")), "shared-shingles")
+    whole = F.struct("odd", "digest", "doc_id", "size", "at", "spread")
+    met = filed.groupBy("gram").agg(F.min(whole).alias("h"), (F.count("*") > 2).alias("many"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+    met = met.where("low < high").drop("low", "high")
+    once = filed.join(met, "gram").groupBy("gram", "h", "many", "odd", "digest", "size", "at", "spread").agg(F.min("doc_id").alias("doc_id"))
+    place = ["doc_id", "size", "at", "spread"]
+    hub = F.when(F.col("digest") != F.col("h.digest"), F.struct(*(F.col(f"h.{c}").alias(c) for c in place)))
+    shared = stored(once.select("gram", "many", hub.alias("h"), F.struct(*place).alias("d")), "shared-shingles")
     pair = lambda a, b: (F.least(f"{a}.doc_id", f"{b}.doc_id").alias("a"), F.greatest(f"{a}.doc_id", f"{b}.doc_id").alias("b"))
 
-    first = shared.where("hub").select("gram", F.col("d").alias("h"))
-    others = shared.where("NOT hub").drop("hub")
-    star = stored(others.join(first, "gram").where(_may_be_alike("h", "d")).select(*pair("h", "d")).distinct(), "pairs")
+    star = stored(shared.where("h IS NOT NULL").where(_may_be_alike("h", "d")).select(*pair("h", "d")).distinct(), "pairs")
     links = stored(_equal_sets(sizes).unionByName(_verified(docs, star)), "links")
     reached = components(links)
 
-    # What is left: documents under one shingle that the first comparisons did not connect.
-    named = shared.select("gram", "d").join(reached.select(F.col("id").alias("i"), "component"), F.col("d.doc_id") == F.col("i"), "left")
+    # What is left: documents under one shingle that the first comparisons did not connect. Two alone have been compared.
+    named = shared.where("many").select("gram", "d").join(reached.select(F.col("id").alias("i"), "component"), F.col("d.doc_id") == F.col("i"), "left")
     named = stored(named.select("gram", "d", F.coalesce("component", "d.doc_id").alias("c")), "shared-shingles")
     mixed = named.groupBy("gram").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high").select("gram")
     open_ = named.join(mixed, "gram")
