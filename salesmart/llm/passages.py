@@ -6,15 +6,20 @@ whose word sequence also starts anywhere else, in any document, is removed.
 Comparing all documents with all others is avoided by sharding on content. Each
 window has an anchor, the least hash among its short word sequences, so equal
 windows have equal anchors; neighbouring windows mostly share one and form a
-segment. Anchors that occur once cannot be in a repeated window. The segments of
-the others go to the shard of their anchor. Each shard builds a compressed
-FM-index over its segments and streams the same segments against it: backward
-search gives, for a window's end, the longest tail that occurs again. A short
-tail rules out all windows around it at once, a full one is a repeated window.
-
-Segments with the same words enter the index once and keep their number, which
-bounds what many copies of a text cost. A shard works in blocks of about
-``BLOCK_BYTES``, cut between anchors.
+segment. Anchors that occur once cannot be in a repeated window. The others'
+segments are counted by a hash of their words. A segment with copies is repeated
+throughout, so its copies need no search. One sample of each distinct segment
+goes to the shard of its anchor, unless the anchor has no other segment. Each
+shard builds a compressed FM-index over its samples and streams the same samples
+against it: backward search gives, for a window's end, the longest tail that
+occurs again. A short tail rules out all windows around it at once, a full one is
+a repeated window.
+
+A passage within many different texts gives as many distinct segments at its
+edges. Where an anchor has more than ``MANY_SEGMENTS`` of them, their windows are
+counted one by one, by a hash of all words, in place of a search. So no task
+holds more than that many segments of one anchor, and a shard works in blocks of
+about ``BLOCK_BYTES``, cut between anchors.
 
 Defined cases: a null text has no words; a text shorter than a window stays
 whole; repeated rows repeat each other's windows.
@@ -37,6 +42,10 @@ WINDOW = 35
 #: Long enough that a common line or phrase alone is no anchor.
 ANCHOR_WORDS = 14
 BLOCK_BYTES = 16 << 20
+#: Distinct segments of one anchor that are still searched together.
+MANY_SEGMENTS = 1000
+#: What is done with a segment, as bits: all of it is repeated, it is searched, its windows are counted.
+COPIED, SEARCHED, COUNTED = 1, 2, 4
 KEY = ["doc_id", "text_hash"]
 
 
@@ -68,30 +77,53 @@ def _segments(w: Words) -> tuple[np.ndarray, ...]:
     return text_of[start[first]], anchor[first].view(np.int64), start[first], start[last], 1 + (at[start[first]] != at[start[last]])
 
 
+def _words_hash(w: Words, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash of each segment's words."""
+    return hash_slices(w.hashes.view(np.uint8), 8 * first, 8 * (last + WINDOW)).view(np.int64)
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_blocks(batches):
-        text, anchor, _, _, times = _segments(split_words(batch.column("text")))
+        w = split_words(batch.column("text"))
+        text, anchor, first, last, times = _segments(w)
         keys = batch.select(KEY).take(pa.array(text))
-        yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(anchor), pa.array(times, pa.int32())], [*KEY, "anchor", "times"])
+        yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(anchor), pa.array(_words_hash(w, first, last)), pa.array(times, pa.int32())],
+                                         [*KEY, "anchor", "segment", "times"])
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The segments of each text whose anchor is among its ``anchors``."""
+    """The segments that each text's ``wanted`` names: their place, and the words or the window's hash where these are needed."""
     for batch in text_blocks(batches):
         w = split_words(batch.column("text"))
         text, anchor, first, last, _ = _segments(w)
-        listed = batch.column("anchors")
-        wanted = np.asarray(listed.flatten()), np.repeat(np.arange(batch.num_rows), np.asarray(listed.value_lengths()))
-        pairs = np.zeros(len(wanted[0]) + len(text), [("t", np.int64), ("a", np.int64)])
-        pairs["t"], pairs["a"] = np.append(wanted[1], text), np.append(wanted[0], anchor)
+        listed = batch.column("wanted")
+        segment, use = (np.asarray(column) for column in listed.flatten().flatten())
+        pairs = np.zeros(len(segment) + len(text), [("t", np.int64), ("s", np.int64)])
+        pairs["t"] = np.append(np.repeat(np.arange(batch.num_rows), np.asarray(listed.value_lengths())), text)
+        pairs["s"] = np.append(segment, _words_hash(w, first, last))
         group = np.unique(pairs, return_inverse=True)[1]
-        kept = np.isin(group[len(wanted[0]):], group[:len(wanted[0])])
-        text, anchor, first, last = text[kept], anchor[kept], first[kept], last[kept]
+        uses = np.zeros(len(pairs), np.int32)
+        np.bitwise_or.at(uses, group[:len(segment)], use)
+        uses = uses[group[len(segment):]]
+
+        def rows(text: np.ndarray, anchor: np.ndarray, first: np.ndarray, end: np.ndarray, words: pa.Array | None = None, window: pa.Array | None = None) -> pa.RecordBatch:
+            keys = batch.select(KEY).take(pa.array(text))
+            return pa.RecordBatch.from_arrays(
+                [*keys.columns, pa.array(anchor), pa.array(first - w.first[text], pa.int64()), pa.array(end - w.first[text], pa.int64()),
+                 pa.nulls(len(text), pa.binary()) if words is None else words, pa.nulls(len(text), pa.int64()) if window is None else window],
+                [*KEY, "anchor", "first", "end", "words", "window"])
+
+        at = np.flatnonzero(uses & COPIED)
+        yield rows(text[at], anchor[at], first[at], last[at] + WINDOW)
+        at = np.flatnonzero(uses & SEARCHED)
         data = w.data.tobytes()
-        words = [data[a:b] for a, b in zip(w.starts[first].tolist(), w.ends[last + WINDOW - 1].tolist())]
-        keys = batch.select(KEY).take(pa.array(text))
-        yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(anchor), pa.array(first - w.first[text], pa.int64()), pa.array(words, pa.binary())],
-                                         [*KEY, "anchor", "first", "words"])
+        words = [data[a:b] for a, b in zip(w.starts[first[at]].tolist(), w.ends[last[at] + WINDOW - 1].tolist())]
+        yield rows(text[at], anchor[at], first[at], last[at] + WINDOW, words=pa.array(words, pa.binary()))
+        if len(at := np.flatnonzero(uses & COUNTED)):
+            size = last[at] - first[at] + 1
+            start = np.repeat(first[at] - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
+            at = np.repeat(at, size)
+            yield rows(text[at], anchor[at], start, start + WINDOW, window=pa.array(gram_hashes(w.hashes, WINDOW)[start].view(np.int64)))
 
 
 def repeated_ranges(passages: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -187,16 +219,34 @@ def _same(a: DataFrame, b: DataFrame, how: str) -> DataFrame:
     return a.join(b, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), how).drop("_id", "_hash")
 
 
+def listed_passages(docs: DataFrame) -> DataFrame:
+    """Word ranges that may be repeated: surely so without ``words`` and ``window``, else as a search or a count of these tells."""
+    anchors = stored(docs.mapInArrow(_anchors, "doc_id bigint, text_hash bigint, anchor bigint, segment bigint, times int"), "anchors")
+    again = anchors.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
+    segments = stored(anchors.drop("times").join(again, "anchor"), "segments")
+    holder = F.xxhash64(*KEY)
+    distinct = segments.groupBy("anchor", "segment").agg(F.count("*").alias("copies"), F.min(holder).alias("holder"))
+    distinct = distinct.join(distinct.groupBy("anchor").agg(F.count("*").alias("others")), "anchor")
+    search = F.when(F.col("others") > MANY_SEGMENTS, COUNTED).otherwise(SEARCHED)
+    sample = (F.col("holder") == holder) & ((F.col("others") > 1) | (F.col("copies") == 1))
+    use = F.when(F.col("copies") > 1, COPIED).otherwise(0) + F.when(sample, search).otherwise(0)
+    used = segments.join(distinct, ["anchor", "segment"]).select(*KEY, "segment", use.alias("use")).where("use > 0")
+    wanted = used.groupBy(*KEY).agg(F.collect_set(F.struct("segment", "use")).alias("wanted"))
+    listed = "doc_id bigint, text_hash bigint, anchor bigint, first bigint, end bigint, words binary, window bigint"
+    return stored(_same(docs, wanted, "inner").mapInArrow(_passages, listed), "passages")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Word ranges of each document that repeated windows cover (``first``, ``end``); they may overlap."""
-    docs = _keyed(docs)
-    anchors = stored(docs.mapInArrow(_anchors, "doc_id bigint, text_hash bigint, anchor bigint, times int"), "anchors")
-    again = anchors.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
-    wanted = anchors.drop("times").join(again, "anchor").groupBy(*KEY).agg(F.collect_set("anchor").alias("anchors"))
-    passages = _same(docs, wanted, "inner").mapInArrow(_passages, "doc_id bigint, text_hash bigint, anchor bigint, first bigint, words binary")
+    listed = listed_passages(_keyed(docs))
+    place = [*KEY, "first", "end"]
+    copied = listed.where("words is null and window is null").select(place)
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sharded = passages.repartition(shards, "anchor").sortWithinPartitions("anchor")
-    return sharded.mapInArrow(_shard, "doc_id bigint, text_hash bigint, first bigint, end bigint")
+    samples = listed.where("words is not null").select(*KEY, "anchor", "first", "words").repartition(shards, "anchor").sortWithinPartitions("anchor")
+    searched = samples.mapInArrow(_shard, "doc_id bigint, text_hash bigint, first bigint, end bigint")
+    windows = listed.where("window is not null")
+    again = windows.groupBy("anchor", "window").count().where("count > 1").drop("count")
+    return copied.union(searched).union(windows.join(again, ["anchor", "window"]).select(place))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -49,6 +49,22 @@ def test_repeated_passages(docs, texts):
         assert (r["text"], r["n_words"], r["n_removed"]) == (" ".join(x for k, x in enumerate(w) if k not in gone), len(w), len(gone))
 
 
+@pytest.mark.parametrize("many", [3, 1000])
+def test_copies_and_common_passages_are_searched_once(spark, monkeypatch, many):
+    monkeypatch.setattr(passages, "MANY_SEGMENTS", many)
+    # Texts made up for the test: copies of one text, and one passage within different texts.
+    copy = " ".join(f"c{i}" for i in range(200))
+    common = [f"p{i}" for i in range(50)]
+    made = [copy] * 60 + [" ".join([f"a{n}x{i}" for i in range(40)] + common + [f"b{n}x{i}" for i in range(40)]) for n in range(30)]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    listed = passages.listed_passages(passages._keyed(docs))
+    assert listed.where("doc_id < 60 and (words is not null or window is not null)").count() == 0
+    per_anchor = listed.where("words is not null").groupBy("anchor").count().agg(F.max("count")).first()[0]
+    assert (per_anchor or 0) <= many
+    removed = {r["doc_id"]: r["n_removed"] for r in passages.without_repeats(docs).collect()}
+    assert removed == {i: 200 if i < 60 else 50 for i in range(90)}
+
+
 def test_near_copies(docs, texts):
     grams = {}
     for d, t in texts.items():
