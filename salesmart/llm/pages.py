@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.words import text_blocks
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*)(?:>|\Z)""", re.S)
+#: An attribute's name and value. A quote opens a value only right after the equals sign; one that never closes is an ordinary character.
+_VALUED = r"""=?+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]++)?+)?+"""
+_TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]++|{_VALUED}|=)*+)(?:>|\Z)""", re.S)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)|type\s*=\s*["']?hidden""", re.I)
 _START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(\d+)""", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f]+")

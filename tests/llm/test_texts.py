@@ -155,6 +155,11 @@ def test_pages_keep_layout():
     assert pages.page_text("") == "" and pages.page_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_pages_keep_text_after_stray_quotes():
+    assert pages.page_text("""<p><img alt="5" screen">Text <a href='x>y' title=b"c>link</a> and "more"</p><p class="z">end""") == 'Text link and "more"\n\nend'
+    assert pages.page_text('<p title="open>still shown') == "still shown"
+
+
 def test_quality_counts_and_held_out_accuracy(spark):
     docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/labels.parquet")
