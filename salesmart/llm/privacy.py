@@ -1,7 +1,9 @@
 """Replaces personal data in texts by surrogates of the same kind and shape.
 
-Found are e-mail addresses, phone numbers, card numbers, IPv4 addresses, and
-names that follow a title or pair a known given name with a surname. Surrogates
+Found are e-mail addresses, phone numbers (international, with a leading zero, or
+ten digits), card numbers, IPv4 and IPv6 addresses, bank accounts (IBAN), national
+ids of several countries, and names in Latin or Cyrillic script that follow a
+title or pair a known given name with a surname. Surrogates
 depend on a secret key and on the entity alone, so an entity reads the same in
 every document (coreference). They are made by reversible steps, so two entities
 never get the same surrogate, whatever the size of the corpus:
@@ -10,6 +12,8 @@ never get the same surrogate, whatever the size of the corpus:
   digits, of Latin or Cyrillic script, capitals kept), each by an amount that
   depends on all characters before it, then once more from the other end;
 * a card number's check digit keeps its relation to the other digits;
+* an IBAN keeps its country, and its check digits their relation to the rest;
+* an IPv6 address is written in full first, so all its spellings read the same;
 * an IPv4 address passes through a keyed network of four rounds on its halves;
 * a given name is exchanged for another of the same gender and script.
 
@@ -28,12 +32,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Given names by script and gender; a surrogate comes from the same list.
-GIVEN_NAMES = [
-    ["Alice", "Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Linda", "Maria", "Nina", "Sarah", "Sophie"],
-    ["Adam", "Carlos", "Daniel", "David", "James", "John", "Lukas", "Martin", "Michael", "Paul", "Peter", "Thomas"],
-    ["Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"],
-    ["Александр", "Алексей", "Дмитрий", "Иван", "Михаил", "Николай", "Павел", "Сергей"],
-]
+GIVEN_NAMES = [names.split() for names in (
+        "Alice Anna Clara Elena Emma Julia Laura Linda Maria Nina Sarah Sophie Abigail Agnes Alexandra Alicia Amanda Amelia Amy Ana "
+        "Andrea Angela Anita Anne Annette Astrid Barbara Beatrice Birgit Brenda Camille Carla Carmen Carol Caroline Catherine "
+        "Charlotte Chloe Christina Christine Claudia Cristina Cynthia Deborah Diana Donna Dorothy Eleanor Elisabeth Elizabeth Ellen "
+        "Emily Erika Esther Eva Fatima Fiona Florence Francesca Gabriela Giulia Hannah Heather Heidi Helen Helena Inés Ingrid Irene "
+        "Isabel Isabella Jane Janet Jennifer Jessica Joan Johanna Josephine Judith Julie Karen Katharina Katherine Kathleen Kelly "
+        "Kimberly Kristin Lena Lisa Louise Lucia Lucy Manon Margaret Marie Marta Martha Mary Megan Melissa Michelle Monica Monika "
+        "Nancy Natalie Nathalie Nicole Olivia Pamela Patricia Paula Petra Pilar Priya Rachel Rebecca Renate Rosa Ruth Sabine Samantha "
+        "Sandra Sara Sharon Silvia Simone Sofia Stefanie Stephanie Susan Susanne Sylvie Teresa Theresa Ursula Valentina Valerie "
+        "Vanessa Vera Veronica Victoria Virginia Wendy Yasmin Yvonne Zoe",
+        "Adam Carlos Daniel David James John Lukas Martin Michael Paul Peter Thomas Aaron Adrian Ahmed Alan Albert Alberto Alejandro "
+        "Alessandro Alexander Alfred Ali Andreas Andrew Anthony Antoine Antonio Arthur Benjamin Bernard Bernd Brandon Brian Bruce "
+        "Bruno Carl Charles Christian Christoph Christopher Claude Craig Dennis Diego Dieter Dominik Donald Douglas Edward Emil "
+        "Enrique Eric Erik Ethan Eugene Fabian Felix Fernando Francesco Francisco Franz François Frederick Friedrich Gabriel Gary "
+        "George Gerald Gerhard Giovanni Giuseppe Gregory Guillaume Günter Hans Harold Harry Heinrich Helmut Henri Henry Hugo Ian "
+        "Ibrahim Ivan Jacob Jan Jason Javier Jean Jeffrey Jens Jeremy Jerry Joachim Johannes Jonas Jonathan Jorge Joseph Joshua José "
+        "Juan Julien Justin Jürgen Karl Keith Kenneth Kevin Klaus Kurt Larry Leon Leonard Louis Luca Luis Manuel Marco Marcel Marcus "
+        "Mario Markus Matthew Matthias Maximilian Miguel Mohammed Nathan Nicholas Nicolas Oliver Omar Oscar Pablo Patrick Pedro Philip "
+        "Philippe Pierre Rafael Ralph Raymond Ricardo Richard Robert Roberto Roger Roland Ronald Russell Ryan Samuel Scott Sebastian "
+        "Sergio Simon Stefan Stephen Steven Terry Theodore Timothy Tobias Tom Uwe Victor Vincent Walter Werner William Wolfgang "
+        "Zachary",
+        "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна Александра Алина Алла Анастасия Валентина Валерия Варвара Вероника "
+        "Виктория Галина Дарья Диана Евгения Екатерина Елизавета Жанна Зинаида Инна Карина Кристина Ксения Лариса Лидия Любовь Людмила "
+        "Маргарита Марина Надежда Нина Оксана Полина Раиса София Тамара Ульяна Юлия Яна",
+        "Александр Алексей Дмитрий Иван Михаил Николай Павел Сергей Анатолий Андрей Антон Аркадий Артём Борис Вадим Валентин Валерий "
+        "Василий Виктор Виталий Владимир Владислав Всеволод Вячеслав Геннадий Георгий Глеб Григорий Даниил Денис Евгений Егор Игорь "
+        "Илья Кирилл Константин Лев Леонид Максим Матвей Никита Олег Пётр Роман Руслан Семён Станислав Степан Тимофей Фёдор Эдуард "
+        "Юрий Яков Ярослав",
+)]
 #: Letters and digits that may stand for each other.
 ALPHABETS = [
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñ",
@@ -43,14 +70,36 @@ TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora"
 
 _EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_IP = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"
-_PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]\d{3}[ .-]\d{4}(?!\d)"
-_CARD = r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d])"
+_IP4 = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"
+_HEX = "[0-9A-Fa-f]{1,4}"
+_IP6 = (rf"(?<![\p{{L}}\p{{N}}:])(?=[A-Fa-f:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}(?::{_HEX}){{0,6}})?::(?:{_HEX}(?::{_HEX}){{0,6}})?)"
+        r"(?![\p{L}\p{N}:]|\.\d)")
+_IP = f"{_IP4}|{_IP6}"
+_ALONE, _ENDS = r"(?<![\p{L}\p{N}.,_+-])", r"(?![\p{L}\p{N}_]|[.,-]\d)"
+_PHONE = "|".join([
+    r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    r"(?<![\p{L}\d+])(?:\+|00)[1-9](?:[ ./-]?\(?\d\)?){7,14}(?!\d)",
+    # With a leading zero, but no date.
+    _ALONE + r"(?!\d\d[./-]\d\d[./-]\d{4})\(?0[1-9]\d{0,3}\)?(?:[ ./-]?\d){7,9}" + _ENDS,
+    _ALONE + r"[2-9]\d{9}" + _ENDS,
+])
+_CARD = r"(?<![\d.])(?!00[1-9])\d(?:[ -]?\d){12,18}(?![\d])"
+_IBAN_COUNTRIES = ("AD|AE|AL|AT|AZ|BA|BE|BG|BH|BR|BY|CH|CR|CY|CZ|DE|DK|DO|EE|EG|ES|FI|FO|FR|GB|GE|GI|GL|GR|GT|HR|HU|IE|IL|IQ|IS|IT|JO|KW|KZ|LB|LC|LI|"
+                   "LT|LU|LV|LY|MC|MD|ME|MK|MR|MT|MU|NL|NO|PK|PL|PS|PT|QA|RO|RS|SA|SC|SE|SI|SK|SM|ST|SV|TL|TN|TR|UA|VA|VG|XK")
+_IBAN = rf"(?<![\p{{L}}\p{{N}}])(?:{_IBAN_COUNTRIES})\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?(?![\p{{L}}\p{{N}}])"
+#: National ids: United States, Brazil, Russia, Great Britain, Spain, Italy.
+_ID = _ALONE + "(?:" + "|".join([
+    r"\d{3}-\d\d-\d{4}", r"\d{3}\.\d{3}\.\d{3}-\d\d", r"\d{3}-\d{3}-\d{3} \d\d", r"[A-CEGHJ-PR-TW-Z]{2} ?\d\d ?\d\d ?\d\d ?[A-D]",
+    r"(?:\d{8}|[XYZ]-?\d{7})-?[A-Z]", r"[A-Z]{6}\d\d[A-Z]\d\d[A-Z]\d{3}[A-Z]"]) + ")" + _ENDS
+#: Country codes of phone numbers.
+_CODE = r"^(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _SURNAME = r"\p{Lu}[\p{Ll}]+(?:-\p{Lu}[\p{Ll}]+)?"
-_GIVEN = "|".join(name for names in GIVEN_NAMES for name in names)
+#: By initial, which spares most comparisons.
+_GIVEN = "|".join(f"{initial}(?:{'|'.join(name[1:] for names in GIVEN_NAMES for name in names if name[0] == initial)})"
+                  for initial in sorted({name[0] for names in GIVEN_NAMES for name in names}))
 _NAME = rf"(?=\p{{Lu}})(?:(?<=\b(?:{TITLES})\.? ){_SURNAME}(?: {_SURNAME})?|\b(?:{_GIVEN}) {_SURNAME}\b)"
 #: In order of preference where two could start at one place.
-KINDS = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": _PHONE, "name": _NAME}
+KINDS = {"email": _EMAIL, "ip": _IP, "iban": _IBAN, "id": _ID, "card": _CARD, "phone": _PHONE, "name": _NAME}
 ENTITY = "|".join(f"(?:{p})" for p in KINDS.values())
 
 
@@ -64,19 +113,19 @@ def _let(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), then), 1)
 
 
-def _shifted(letter: Column, amount: Column) -> Column:
+def _shifted(letter: Column, amount: Column, alphabets: list[str]) -> Column:
     """A lower-case letter or digit moved along its alphabet; others stay."""
     out = letter
-    for alphabet in ALPHABETS:
+    for alphabet in alphabets:
         at = F.instr(F.lit(alphabet), letter)
         out = F.when(at > 0, F.substr(F.lit(alphabet), F.pmod(at - 1 + amount, F.lit(len(alphabet))).cast("int") + 1, F.lit(1))).otherwise(out)
     return out
 
 
-def _ciphered(key: str, kind: str, text: Column) -> Column:
+def _ciphered(key: str, kind: str, text: Column, alphabets: list[str] = ALPHABETS) -> Column:
     """Two passes over a lower-case text, from each end; reversible for everyone who has the key."""
     def one_pass(value: Column, turn: str) -> Column:
-        step = lambda i: _shifted(F.substr(value, i, F.lit(1)), _amount(key, F.lit(kind), F.lit(turn), F.substr(value, F.lit(1), i - 1), i.cast("string")))
+        step = lambda i: _shifted(F.substr(value, i, F.lit(1)), _amount(key, F.lit(kind), F.lit(turn), F.substr(value, F.lit(1), i - 1), i.cast("string")), alphabets)
         return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), step), "")
 
     done = lambda t: _let(F.reverse(one_pass(t, "forth")), lambda u: F.reverse(one_pass(u, "back")))
@@ -123,6 +172,32 @@ def _ip(key: str, text: Column) -> Column:
     return _let(mixed, lambda s: F.concat_ws(".", *((s[h] / d).cast("bigint") % 256 for h in "ab" for d in (256, 1))))
 
 
+def _ip6(key: str, text: Column) -> Column:
+    groups = lambda side: F.filter(F.split(F.coalesce(F.get(F.split(F.lower(text), "::"), F.lit(side)), F.lit("")), ":"), lambda g: g != "")
+    left, right = groups(0), groups(1)
+    zeros = F.array_repeat(F.lit("0"), F.lit(8) - F.size(left) - F.size(right))
+    digits = F.array_join(F.transform(F.concat(left, zeros, right), lambda g: F.lpad(g, 4, "0")), "")
+    return F.regexp_replace(_ciphered(key, "ip6", digits, ["0123456789abcdef"]), "(.{4})(?=.)", "$1:")
+
+
+def _iban(key: str, text: Column) -> Column:
+    def due(country: Column, account: Column) -> Column:
+        """The check number that belongs to an account."""
+        def add(rest: Column, i: Column) -> Column:
+            value = F.instr(F.lit("0123456789abcdefghijklmnopqrstuvwxyz"), F.substr(whole, i, F.lit(1))) - 1
+            return (rest * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+        whole = F.concat(account, country, F.lit("00"))
+        return F.lit(98) - F.aggregate(F.sequence(F.lit(1), F.length(whole)), F.lit(0), add)
+
+    def number(bare: Column) -> Column:
+        country, check, account = F.substr(bare, F.lit(1), F.lit(2)), F.substr(bare, F.lit(3), F.lit(2)).cast("int"), F.substr(bare, F.lit(5), F.length(bare))
+        moved = lambda new: F.pmod(check - due(country, account) + due(country, new) - 2, F.lit(97)) + 2
+        return _let(_ciphered(key, "iban", account), lambda new: F.concat(country, F.lpad(moved(new).cast("string"), 2, "0"), new))
+
+    return _refilled(text, _let(_bare(text), number))
+
+
 def _email(key: str, text: Column) -> Column:
     """The last label of the domain stays, so the address keeps its country or kind."""
     end = F.regexp_extract(text, r"\.[^.]+$", 0)
@@ -132,7 +207,7 @@ def _email(key: str, text: Column) -> Column:
 
 def _phone(key: str, text: Column) -> Column:
     """The country code stays."""
-    code = F.regexp_extract(text, r"^\+\d{1,3}(?=[ .(-])", 0)
+    code = F.regexp_extract(text, _CODE, 0)
     rest = F.substr(text, F.length(code) + 1, F.length(text))
     return F.concat(code, _refilled(rest, _ciphered(key, "phone", _bare(rest))))
 
@@ -141,7 +216,7 @@ def _word(key: str, word: Column) -> Column:
     """A known given name moves along its own list; any other word is ciphered, unless that makes a known name."""
     out = _refilled(word, _ciphered(key, "name", _bare(word)))
     for names in GIVEN_NAMES:
-        listed = F.array(*map(F.lit, names))
+        listed = F.split(F.lit(" ".join(names)), " ")
         shift = _amount(key, F.lit("given"), F.lit(names[0])) % (len(names) - 1) + 1
         at = F.array_position(listed, word)
         out = F.when(at > 0, F.element_at(listed, (F.pmod(at - 1 + shift, F.lit(len(names))) + 1).cast("int"))).otherwise(out)
@@ -150,16 +225,20 @@ def _word(key: str, word: Column) -> Column:
 
 def kind_of(entity: Column) -> Column:
     """The kind of an entity, told from its own form."""
-    return (F.when(F.contains(entity, F.lit("@")), "email").when(entity.rlike(rf"^(?:{_OCTET}\.){{3}}{_OCTET}$"), "ip")
+    return (F.when(F.contains(entity, F.lit("@")), "email").when(entity.rlike(rf"^(?:{_IP})$"), "ip")
+            .when(entity.rlike(rf"^(?:{_IBAN})$"), "iban").when(entity.rlike(rf"^(?:{_ID})$"), "id")
             .when(entity.rlike(r"^\p{Lu}"), "name").when(entity.rlike(rf"^(?:{_CARD})$"), "card").otherwise("phone"))
 
 
 def surrogate(entity: Column, key: str) -> Column:
     """The entity's replacement under ``key``."""
-    kind = kind_of(entity)
     name = F.array_join(F.transform(F.split(entity, " "), lambda w: _word(key, w)), " ")
-    return (F.when(kind == "email", _email(key, entity)).when(kind == "ip", _ip(key, entity))
-            .when(kind == "card", _card(key, entity)).when(kind == "phone", _phone(key, entity)).otherwise(name))
+    ip = F.when(F.contains(entity, F.lit(":")), _ip6(key, entity)).otherwise(_ip(key, entity))
+    kind = kind_of(entity)
+    return (
+        F.when(kind == "email", _email(key, entity)).when(kind == "ip", ip).when(kind == "iban", _iban(key, entity))
+        .when(kind == "id", _refilled(entity, _ciphered(key, "id", _bare(entity))))
+        .when(kind == "card", _card(key, entity)).when(kind == "phone", _phone(key, entity)).otherwise(name))
 
 
 def entities(text: Column) -> Column:
@@ -184,7 +263,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 def check_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """Surrogates that stand for more than one entity, spelling aside; empty if all are distinct."""
     found = docs.select(F.explode(entities(F.col("text"))).alias("entity")).distinct()
-    plain = lambda c: F.concat_ws(":", kind_of(c), F.when(kind_of(c).isin("card", "phone"), _bare(c)).otherwise(F.lower(c)))
+    plain = lambda c: F.concat_ws(":", kind_of(c), F.when(kind_of(c).isin("card", "phone", "iban", "id"), _bare(c)).otherwise(F.lower(c)))
     pairs = found.select(plain(F.col("entity")).alias("entity"), plain(surrogate(F.col("entity"), key)).alias("surrogate")).distinct()
     return pairs.groupBy("surrogate").count().where("count > 1")
 

@@ -177,3 +177,23 @@ def test_surrogates_are_distinct_and_consistent(spark):
     for i, e in enumerate(found):
         first, second = re.fullmatch(r"see (.*) or (.*), Mr [A-Z]\w+ [A-Z]\w+", out[i]).groups()
         assert first == second != e and re.sub(r"\d+", "0", first).count("0") == re.sub(r"\d+", "0", e).count("0")
+
+
+def test_surrogates_for_every_form(spark):
+    # Made up for the test: none of these belongs to a person.
+    forms = {
+        "phone": ["+44 20 7946 0958", "+44 (0)20 7946 0958", "+33 1 23 45 67 89", "0044 20 7946 0958", "(555)123-4567", "5551234567", "+15551234567", "020 7946 0958"],
+        "ip": ["2001:db8::1", "2001:0db8:0:0:0:0:0:1", "10.1.2.3"], "iban": ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819"],
+        "id": ["078-05-1120", "AB 12 34 56 C", "12345678Z", "123.456.789-09"], "name": ["Robert Miller", "Виктор Орлов"],
+    }
+    rows = [(kind, form) for kind, found in forms.items() for form in found]
+    docs = spark.createDataFrame([(k, f, f"so {f}, then") for k, f in rows], "kind string, form string, text string")
+    docs = docs.withColumn("found", privacy.entities(F.col("text"))).withColumn("told", F.transform("found", privacy.kind_of))
+    out = {r["form"]: r for r in privacy.pseudonymise(docs, "key").collect()}
+    for kind, form in rows:
+        assert (out[form]["found"], out[form]["told"]) == ([form], [kind]) and form not in out[form]["text"]
+    assert out["2001:db8::1"]["text"] == out["2001:0db8:0:0:0:0:0:1"]["text"]
+    iban = re.sub(r"\W", "", out["DE89 3704 0044 0532 0130 00"]["text"][3:-6])
+    assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+    plain = "on 01-02-2024 12:30 at 1700000000, std::vector and 0.123456789"
+    assert spark.createDataFrame([(plain,)], "text string").select(F.size(privacy.entities(F.col("text")))).first()[0] == 0
