@@ -43,6 +43,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{job_dir(spark, job)}/run-{uuid.uuid4().hex}"
 
 
+def existing(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a path pattern, in the file system that the path names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath().toString() for f in found or []]
+
+
 def input_key(path: str) -> str:
     """A short stable key of an input folder and this library version.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.plans.storage import existing
+
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Writes one micro-batch as partition ``batch_id`` of the table at ``path``.
@@ -23,8 +25,7 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows committed by micro-batches before ``batch_id``; None before the first that had rows."""
-    written = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*")
-    if not written.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(written):
+    if not existing(spark, f"{path}/batch_id=*"):
         return None
     return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
