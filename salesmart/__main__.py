@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from salesmart.plans import exports, files, incremental, kpi_refresh, medallion, reports
+from salesmart.plans import backfill, customers, exports, files, incremental, kpi_refresh, lakehouse, medallion, reports
 from salesmart.streaming import feed_stream, files_stream
 
 JOBS = {
@@ -43,6 +43,12 @@ JOBS = {
     "gold_csv_export": exports.gold_csv_export,
     "silver_incremental_merge": incremental.silver_incremental_merge,
     "kpi_dashboard_after_merge": incremental.kpi_dashboard_after_merge,
+    "medallion_incremental_refresh": lakehouse.medallion_incremental_refresh,
+    "customer_churn_prediction": customers.customer_churn_prediction,
+    "customer_rfm_scores": customers.customer_rfm_scores,
+    "customer_cohort_retention": customers.customer_cohort_retention,
+    "silver_date_backfill": backfill.silver_date_backfill,
+    "gold_star_csv_export": exports.gold_star_csv_export,
     "bronze_stream_ingest": feed_stream.bronze_stream_ingest,
     "silver_stream_dedup": feed_stream.silver_stream_dedup,
     "kpi_dashboard_stream": feed_stream.kpi_dashboard_stream,

@@ -3,6 +3,7 @@
 from salesmart.functions.cleaning import (
     customer_segment,
     is_missing,
+    parse_date,
     parse_iso_date,
     parse_plain_decimal,
     parse_whole_number,
@@ -12,6 +13,7 @@ from salesmart.functions.cleaning import (
 __all__ = [
     "customer_segment",
     "is_missing",
+    "parse_date",
     "parse_iso_date",
     "parse_plain_decimal",
     "parse_whole_number",

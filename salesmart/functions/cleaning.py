@@ -6,6 +6,8 @@ failing the job under ANSI mode, and every rule stays inside whole-stage codegen
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from salesmart.schemas import MONEY
 PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # An optionally signed whole number.
 WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
-# A date written yyyy-MM-dd (validity of the calendar date is checked separately).
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# The usual way to write a date.
+ISO_DATE = "yyyy-MM-dd"
 
 # Value segment bounds on the unit price (both strict).
 HIGH_VALUE_ABOVE = 1000
@@ -54,15 +56,22 @@ def parse_whole_number(c: Column | str) -> Column:
     return F.when(c.rlike(WHOLE_NUMBER_PATTERN), c.try_cast("bigint"))
 
 
-def parse_iso_date(c: Column | str) -> Column:
-    """Text to date when it is a valid calendar date written yyyy-MM-dd, else null.
+def parse_date(c: Column | str, date_format: str = ISO_DATE) -> Column:
+    """Text to date when it is a valid calendar date written exactly in ``date_format``, else null.
 
+    The format consists of yyyy, MM, dd and separators, for four, two and two digits.
     The Gregorian calendar has no year 0, so '0000-...' is not a date (it would
     also be unreadable for clients whose dates start at year 1).
     """
     c = _col(c)
-    valid = c.rlike(ISO_DATE_PATTERN) & ~c.startswith("0000")
-    return F.when(valid, F.try_to_date(c, "yyyy-MM-dd"))
+    written = "".join("[0-9]{%d}" % len(p) if p in ("yyyy", "MM", "dd") else re.escape(p) for p in re.split("(yyyy|MM|dd)", date_format))
+    year = c.substr(date_format.index("yyyy") + 1, 4)
+    return F.when(c.rlike(f"^{written}\\z") & (year != "0000"), F.try_to_date(c, date_format))
+
+
+def parse_iso_date(c: Column | str) -> Column:
+    """Text to date when it is a valid calendar date written yyyy-MM-dd, else null."""
+    return parse_date(c)
 
 
 def revenue(sales: Column | str, quantity: Column | str) -> Column:

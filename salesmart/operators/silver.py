@@ -7,22 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.cleaning import customer_segment, parse_iso_date, parse_measure, revenue
+from salesmart.functions.cleaning import ISO_DATE, customer_segment, parse_date, parse_measure, revenue
 from salesmart.operators.dedup import dedup_orders
 from salesmart.schemas import ARRIVAL_ORDER, MEASURE_DEFAULTS, SILVER_COLUMNS
 
 
-def clean_orders(kept: DataFrame) -> DataFrame:
+def clean_orders(kept: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """Type, default and enrich deduplicated raw orders, row by row.
 
     quantity, sales and profit become decimal(18,2) (missing or junk text gets
-    the default 1, 0 or 0), order_date a date or null, then revenue and the value
+    the default 1, 0 or 0), order_date (written in ``date_format``) a date or null, then revenue and the value
     segment are derived. Text columns stay exactly as delivered and no row is
     dropped. Columns besides the ten order columns (received_at, lineage) pass
     through after the silver columns.
     """
     typed = {c: parse_measure(c, d) for c, d in MEASURE_DEFAULTS.items()}
-    typed["order_date"] = parse_iso_date("order_date")
+    typed["order_date"] = parse_date("order_date", date_format)
     out = kept.withColumns(typed)
     out = out.withColumns(
         {
@@ -35,14 +35,14 @@ def clean_orders(kept: DataFrame) -> DataFrame:
     return out.select(*order, *extra)
 
 
-def silver_with_lineage(feed: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+def silver_with_lineage(feed: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, date_format: str = ISO_DATE) -> DataFrame:
     """Silver rows plus the feed's lineage columns (src_file, src_row).
 
     Downstream first/last policies need the full arrival order, so the stored
     silver table keeps the lineage of each kept record.
     """
     kept = dedup_orders(feed, "order_id", order)
-    return clean_orders(kept)
+    return clean_orders(kept, date_format)
 
 
 def silver_sales(feed: DataFrame) -> DataFrame:
