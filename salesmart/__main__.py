@@ -59,6 +59,7 @@ JOBS = {
     "silver_from_files": files.silver_from_files,
     "medallion_refresh_csv": files.medallion_refresh_csv,
     "csv_stream_ingest": files_stream.csv_stream_ingest,
+    "medallion_stream_csv": files_stream.medallion_stream_csv,
 }
 
 

@@ -45,7 +45,11 @@ def silver_from_records(records: DataFrame) -> DataFrame:
     The order id is typed after the deduplication, so two different junk ids
     stay two orders.
     """
-    kept = keep_first(records, ["order_id"], FILE_ORDER)
+    return clean_records(keep_first(records, ["order_id"], FILE_ORDER))
+
+
+def clean_records(kept: DataFrame) -> DataFrame:
+    """Landed records as silver rows, one for one."""
     cleaned = clean_orders(kept.withColumn("order_id", parse_whole_number("order_id")))
     extra = [c for c in cleaned.columns if c not in FILE_SILVER_COLUMNS]
     return cleaned.select(*FILE_SILVER_COLUMNS, *extra)

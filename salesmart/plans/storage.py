@@ -50,6 +50,12 @@ def existing(spark: SparkSession, pattern: str) -> list[str]:
     return [f.getPath().toString() for f in found or []]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Makes an empty folder if there is none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+
+
 def input_key(path: str) -> str:
     """A short stable key of an input folder and this library version.
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from salesmart.plans.storage import existing
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -23,11 +22,10 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows committed by micro-batches before ``batch_id``; None before the first that had rows."""
-    if not existing(spark, f"{path}/batch_id=*"):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+def started(writer: DataStreamWriter, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Starts a stream that ends when it has caught up, or looks for new files every ten seconds."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 
 
 def run_available_now(query) -> None:

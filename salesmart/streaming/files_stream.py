@@ -10,13 +10,20 @@ output instead of adding to it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from salesmart.operators import csv_records
+from salesmart.plans.files import FILE_ORDER, clean_records
 from salesmart.plans.storage import input_key, job_dir
+from salesmart.schemas import RAW_COLUMNS
 from salesmart.sources.landing import file_columns, number_lines, relative_name
-from salesmart.streaming.common import append_batch, run_available_now
+from salesmart.streaming.common import append_batch, run_available_now, started
+from salesmart.streaming.orders import follow_table, kpi_table, start_kpis, start_silver
 
 
 def _ingest_batch(landing_dir: str, bronze_dir: str, quarantine_dir: str):
@@ -62,10 +69,8 @@ def start_csv_stream(
         .writeStream.foreachBatch(
             _ingest_batch(landing_dir, bronze_dir, quarantine_dir)
         )
-        .option("checkpointLocation", checkpoint_dir)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return started(writer, checkpoint_dir, available_now)
 
 
 def csv_stream_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -74,3 +79,35 @@ def csv_stream_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
     bronze_dir, quarantine_dir = f"{root}/retail_sales", f"{root}/retail_sales_quarantine"
     run_available_now(start_csv_stream(spark, landing_dir, bronze_dir, quarantine_dir, f"{root}/_checkpoint"))
     return spark.read.parquet(bronze_dir).drop("batch_id")
+
+
+#: Landed records in bronze.
+RECORD_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", LongType()), *[StructField(c, StringType()) for c in RAW_COLUMNS],
+                            StructField("ingestion_ts", TimestampType())])
+
+
+class FileStreams:
+    """Bronze, silver and the KPI table under ``root``, kept current with the CSV files that land in ``landing_dir``."""
+
+    def __init__(self, spark: SparkSession, landing_dir: str, root: str):
+        self.spark, self.landing_dir, self.root = spark, landing_dir, root
+        self.bronze, self.silver, self.kpis = f"{root}/retail_sales", f"{root}/silver_sales", f"{root}/kpi_dashboard"
+
+    def start_all(self, files_per_batch: int = 64, available_now: bool = True) -> Iterator[StreamingQuery]:
+        """Starts files to bronze, bronze to silver and silver to KPIs, one after another as the caller asks for them."""
+        checkpoint = lambda name: f"{self.root}/_checkpoint/{name}"
+        yield start_csv_stream(self.spark, self.landing_dir, self.bronze, f"{self.bronze}_quarantine", checkpoint("bronze"), files_per_batch, available_now)
+        records = follow_table(self.spark, self.bronze, RECORD_SCHEMA)
+        yield start_silver(records, clean_records, FILE_ORDER, self.silver, checkpoint("silver"), self.kpis, available_now)
+        yield start_kpis(self.spark, self.silver, clean_records(records).schema, self.kpis, checkpoint("kpis"), available_now)
+
+    def catch_up(self, files_per_batch: int = 64) -> DataFrame:
+        """Takes in all files that have landed and returns the KPI table."""
+        for query in self.start_all(files_per_batch):
+            run_available_now(query)
+        return kpi_table(self.spark, self.kpis)
+
+
+def medallion_stream_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Streams every landed file through bronze and silver into the KPI table; returns its final state."""
+    return FileStreams(spark, landing_dir, f"{job_dir(spark, 'files_medallion_stream')}/{input_key(landing_dir)}").catch_up()

@@ -13,7 +13,7 @@ from salesmart.operators import kpis
 from salesmart.operators.silver import silver_with_lineage
 from salesmart.plans import files
 from salesmart.schemas import SILVER_COLUMNS
-from salesmart.streaming import feed_stream, files_stream
+from salesmart.streaming import feed_stream, files_stream, orders
 from salesmart.streaming.common import run_available_now
 from tests.rows import T0, feed_df
 from tests.test_csv_files import FILES
@@ -61,22 +61,29 @@ def sorted_rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_silver_and_kpi_streams_survive_restart(spark, scratch):
-    deliveries = made_up_deliveries()
-    source = f"{scratch}/source"
-    silver_dir, kpi_dir, ckpt = f"{scratch}/silver", f"{scratch}/kpi", f"{scratch}/_checkpoint"
-    write_deliveries(source, deliveries[:3])
-    run_available_now(feed_stream.start_silver_stream(spark, source, silver_dir, ckpt, kpi_dir, files_per_batch=1))
-    write_deliveries(source, deliveries[3:], start=3)
-    run_available_now(feed_stream.start_silver_stream(spark, source, silver_dir, ckpt, kpi_dir, files_per_batch=1))
-    # A third start finds nothing new and changes nothing.
-    run_available_now(feed_stream.start_silver_stream(spark, source, silver_dir, ckpt, kpi_dir, files_per_batch=1))
+def run_feed(spark, scratch):
+    """Runs both feed streams until they have caught up, one delivery in each micro-batch."""
+    source, silver_dir, kpi_dir = f"{scratch}/source", f"{scratch}/silver", f"{scratch}/kpi"
+    run_available_now(feed_stream.start_silver_stream(spark, source, silver_dir, f"{scratch}/_silver", kpi_dir, files_per_batch=1))
+    run_available_now(feed_stream.start_kpi_stream(spark, source, silver_dir, kpi_dir, f"{scratch}/_kpi"))
 
+
+def assert_equals_batch(spark, scratch, deliveries):
     everything = silver_with_lineage(feed_df(spark, [r for d in deliveries for r in d]))
-    streamed = spark.read.parquet(silver_dir)
-    assert streamed.select("batch_id").distinct().count() > 3  # one micro-batch per delivery
-    assert sorted_rows(streamed.select(*SILVER_COLUMNS)) == sorted_rows(everything.select(*SILVER_COLUMNS))
-    assert sorted_rows(spark.read.parquet(f"{kpi_dir}/table")) == sorted_rows(kpis.kpi_dashboard(everything))
+    streamed = spark.read.parquet(f"{scratch}/silver").select(*SILVER_COLUMNS)
+    assert sorted_rows(streamed) == sorted_rows(everything.select(*SILVER_COLUMNS))
+    assert sorted_rows(spark.read.parquet(f"{scratch}/kpi/table")) == sorted_rows(kpis.kpi_dashboard(everything))
+
+
+def test_silver_and_kpi_streams_survive_restart(spark, scratch):
+    deliveries = made_up_deliveries()
+    write_deliveries(f"{scratch}/source", deliveries[:3])
+    run_feed(spark, scratch)
+    write_deliveries(f"{scratch}/source", deliveries[3:], start=3)
+    run_feed(spark, scratch)
+    run_feed(spark, scratch)  # finds nothing new and changes nothing
+    assert spark.read.parquet(f"{scratch}/silver").select("batch_id").distinct().count() > 3
+    assert_equals_batch(spark, scratch, deliveries)
 
 
 def test_bronze_stream_keeps_every_record_once(spark, scratch):
@@ -114,28 +121,38 @@ def test_csv_stream_processes_each_file_once(spark, scratch):
 
 def test_silver_stream_recovers_from_a_failure_inside_a_batch(spark, scratch, monkeypatch):
     deliveries = made_up_deliveries(n_files=4, seed=11)
-    source = f"{scratch}/source"
-    silver_dir, kpi_dir, ckpt = f"{scratch}/silver", f"{scratch}/kpi", f"{scratch}/_checkpoint"
-    write_deliveries(source, deliveries)
-
-    real_update = feed_stream.SilverBatch._update_kpis
-    calls = {"n": 0}
+    write_deliveries(f"{scratch}/source", deliveries)
+    sums, calls = orders.region_sums, []
 
-    def failing_update(self, new, batch_id):
+    def failing(new):
         # Fails once, in the third micro-batch, after its silver rows were written.
-        calls["n"] += 1
-        if calls["n"] == 3:
+        calls.append(1)
+        if len(calls) == 3:
             raise RuntimeError("simulated loss in the middle of a micro-batch")
-        return real_update(self, new, batch_id)
+        return sums(new)
 
-    monkeypatch.setattr(feed_stream.SilverBatch, "_update_kpis", failing_update)
-    query = feed_stream.start_silver_stream(spark, source, silver_dir, ckpt, kpi_dir, files_per_batch=1)
+    monkeypatch.setattr(orders, "region_sums", failing)
     with pytest.raises(Exception, match="simulated loss"):
-        query.awaitTermination()
-    monkeypatch.setattr(feed_stream.SilverBatch, "_update_kpis", real_update)
-    run_available_now(feed_stream.start_silver_stream(spark, source, silver_dir, ckpt, kpi_dir, files_per_batch=1))
-
-    everything = silver_with_lineage(feed_df(spark, [r for d in deliveries for r in d]))
-    streamed = spark.read.parquet(silver_dir).select(*SILVER_COLUMNS)
-    assert sorted_rows(streamed) == sorted_rows(everything.select(*SILVER_COLUMNS))
-    assert sorted_rows(spark.read.parquet(f"{kpi_dir}/table")) == sorted_rows(kpis.kpi_dashboard(everything))
+        run_feed(spark, scratch)
+    run_feed(spark, scratch)
+    assert_equals_batch(spark, scratch, deliveries)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 64])
+def test_landed_files_stream_through_all_layers(spark, scratch, files_per_batch):
+    # Made up for the test: files that repeat orders, one with a header only and one without customers, both early.
+    head, line = FILES["b/three.csv"].split("\n")[0], "{},{},P1,West,2026-07-01,1,{},1,c,d"
+    made = {"a.csv": [], "b.csv": [line.format(7, "", 5)], "c.csv": [line.format(i, f"C{i % 3}", i) for i in (7, 8, 9, 8)], "d.csv": [line.format(i, "C1", 50) for i in (9, 10, "x", "")]}
+    streams = files_stream.FileStreams(spark, f"{scratch}/landing", f"{scratch}/lake")
+    os.makedirs(f"{scratch}/landing")
+    base = time.time() - 1000
+    for k, (name, lines) in enumerate(made.items()):
+        with open(f"{scratch}/landing/{name}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join([head, *lines]))
+        os.utime(f"{scratch}/landing/{name}", (base + k, base + k))
+        if files_per_batch == 1 and k != 2:
+            streams.catch_up(files_per_batch)
+    found = streams.catch_up(files_per_batch)
+    silver = files.silver_from_files(spark, f"{scratch}/landing")
+    assert sorted_rows(spark.read.parquet(streams.silver).select(*files.FILE_SILVER_COLUMNS)) == sorted_rows(silver)
+    assert sorted_rows(found) == sorted_rows(kpis.kpi_dashboard(silver)) == sorted_rows(spark.read.parquet(f"{streams.kpis}/table"))
