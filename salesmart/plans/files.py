@@ -101,5 +101,5 @@ def medallion_refresh_csv(spark: SparkSession, landing_dir: str, run_ts: datetim
     records, quarantine = landed_records(spark, landing_dir)
     write_parquet(quarantine, f"{lake_dir}/{QUARANTINE}")
     bronze_rows = add_load_time(records, run_time(run_ts))
-    return build_layers(spark, bronze_rows, silver_from_records, lake_dir, order=FILE_ORDER)
+    return build_layers(spark, bronze_rows, silver_from_records, lake_dir, order=FILE_ORDER, family="landed")
 

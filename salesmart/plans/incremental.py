@@ -1,7 +1,7 @@
 """Incremental refresh: merge a later delivery into silver and refresh the KPIs.
 
 Silver versions are written side by side (``silver_sales/version=<n>``), in a new
-folder for every run, and the catalog table ``silver_sales`` is pointed at the newest one, so a reader never
+folder for every run, and the catalog table ``merged.silver_sales`` is pointed at the newest one, so a reader never
 sees a half-written table and the previous version stays readable.
 """
 
@@ -18,6 +18,8 @@ from salesmart.schemas import SILVER_COLUMNS
 from salesmart.sources.tables import read_feed
 
 SILVER, KPI = "silver_sales", "kpi_dashboard"
+#: Database of the tables that these jobs publish.
+FAMILY = "merged"
 
 
 def upsert_silver(
@@ -43,7 +45,7 @@ def merged_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = upsert_silver(
         spark, first, read_feed(spark, data_dir, "txn_increment"), second, f"{lake_dir}/delivery_silver"
     )
-    publish(spark, SILVER, second)
+    publish(spark, SILVER, second, FAMILY)
     return merged
 
 
@@ -57,7 +59,7 @@ def kpi_dashboard_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = merged_silver(spark, data_dir)
     path = f"{run_dir(spark, 'incremental')}/{KPI}"
     write_parquet(kpis.kpi_dashboard(silver), path)
-    publish(spark, KPI, path)
+    publish(spark, KPI, path, FAMILY)
     return spark.read.parquet(path)
 
 

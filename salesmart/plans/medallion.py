@@ -68,7 +68,7 @@ def gold_tables(
 
 
 def write_gold(spark: SparkSession, silver: DataFrame, lake_dir: str, with_dimensions: bool = True,
-               publish_names: bool = True, order: Sequence[str] = ARRIVAL_ORDER) -> list[tuple[str, int]]:
+               publish_names: bool = True, order: Sequence[str] = ARRIVAL_ORDER, family: str | None = None) -> list[tuple[str, int]]:
     """Writes the gold tables. They are independent Spark jobs over the written
     silver, so they are submitted together and share the cluster's cores."""
     tables = gold_tables(silver, with_dimensions, order)
@@ -78,7 +78,7 @@ def write_gold(spark: SparkSession, silver: DataFrame, lake_dir: str, with_dimen
     if publish_names:
         for name in tables:
             if name in PUBLISHED:
-                publish(spark, name, f"{lake_dir}/{name}")
+                publish(spark, name, f"{lake_dir}/{name}", family)
     return counts
 
 
@@ -91,6 +91,7 @@ def build_layers(
     with_dimensions: bool = True,
     publish_names: bool = True,
     min_rows: int = MIN_ROWS,
+    family: str | None = None,
 ) -> DataFrame:
     """Writes bronze, then silver from the written bronze, gates, then gold.
 
@@ -100,10 +101,10 @@ def build_layers(
     bronze = spark.read.parquet(f"{lake_dir}/{BRONZE}")
     silver, n_silver = write_silver(spark, make_silver(bronze), lake_dir)
     if publish_names:
-        publish(spark, BRONZE, f"{lake_dir}/{BRONZE}")
-        publish(spark, SILVER, f"{lake_dir}/{SILVER}")
+        publish(spark, BRONZE, f"{lake_dir}/{BRONZE}", family)
+        publish(spark, SILVER, f"{lake_dir}/{SILVER}", family)
     enforce_gates(silver, min_rows)
-    gold = write_gold(spark, silver, lake_dir, with_dimensions, publish_names, order)
+    gold = write_gold(spark, silver, lake_dir, with_dimensions, publish_names, order, family)
     return written_tables(spark, [(BRONZE, n_bronze), (SILVER, n_silver), *gold])
 
 

@@ -94,12 +94,16 @@ def spread_narrow(df: DataFrame) -> DataFrame:
     return df
 
 
-def publish(spark: SparkSession, name: str, path: str) -> None:
+def publish(spark: SparkSession, name: str, path: str, family: str | None = None) -> None:
     """Points the catalog table ``name`` at the Parquet folder ``path``.
 
+    Jobs whose tables differ from those of the full refresh name their ``family``: a database of its own.
     A table of that name with the same columns is moved there in one step. One
     with other columns is dropped first; it is external, so its data stay.
     """
+    if family:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {family}")
+        name = f"{family}.{name}"
     if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
         location = path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")

@@ -52,10 +52,15 @@ def number_lines(raw: DataFrame, splits: DataFrame | None = None) -> DataFrame:
     ``raw`` must carry ``_path`` and ``_block`` (the file and the split start
     offset from the scan's ``_metadata``) and ``_seq`` (a
     ``monotonically_increasing_id`` taken in the same scan).
+
+    The lines stay where they are: each split brings two numbers, 16 bytes for
+    128 MB of text at the usual split size, so 100 TB need a broadcast of 13 MB.
     """
     splits = split_table(raw) if splits is None else splits
-    joined = raw.join(splits.drop("_first_line"), ["_path", "_block"])
-    return joined.withColumn("line_no", F.col("_seq") - F.col("_first") + F.col("_before") + F.lit(1))
+    split = F.xxhash64("_path", "_block").alias("_split")
+    shifts = splits.select(split, (F.col("_before") - F.col("_first") + 1).alias("_shift"))
+    joined = raw.select("*", split).join(F.broadcast(shifts), "_split")
+    return joined.withColumn("line_no", F.col("_seq") + F.col("_shift")).drop("_split", "_shift")
 
 
 def first_lines(splits: DataFrame) -> DataFrame:

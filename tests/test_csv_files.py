@@ -125,3 +125,13 @@ def test_header_positions(spark):
     heads = {r["file_name"]: r for r in csv_records.file_headers(lines).collect()}
     assert heads["f"]["_pos_order_id"] == 2 and heads["f"]["same_names"]
     assert not heads["g"]["same_names"] and not heads["g"]["header_exact"]
+
+
+def test_numbering_does_not_shuffle_text(spark, scratch):
+    land(scratch)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = read_lines(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

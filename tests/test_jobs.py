@@ -88,7 +88,17 @@ def test_a_second_run_leaves_the_first_result_readable(spark, scratch):
     feed_df(spark).write.parquet(f"{scratch}/txn_increment.parquet")
     first = incremental.silver_incremental_merge(spark, scratch)
     second = incremental.silver_incremental_merge(spark, scratch)
-    assert first.count() == second.count() == spark.table("silver_sales").count() > 0
+    assert first.count() == second.count() == spark.table("merged.silver_sales").count() > 0
+
+
+def test_job_families_leave_each_others_tables(spark, scratch):
+    medallion.refresh(spark, feed_df(spark), f"{scratch}/lake", RUN, min_rows=5)
+    before = spark.table("silver_sales").columns
+    for name in ("txn_feed", "txn_increment"):
+        feed_df(spark).write.parquet(f"{scratch}/{name}.parquet")
+    incremental.kpi_dashboard_after_merge(spark, scratch)
+    assert spark.table("silver_sales").columns == before and "ingestion_ts" in before
+    assert spark.table("merged.kpi_dashboard").count() > 0
 
 
 def test_gold_export_keeps_line_breaks_in_a_region(spark, scratch):
