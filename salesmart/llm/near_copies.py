@@ -24,7 +24,7 @@ document. Words keep their punctuation; A-Z are lower-cased.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,8 @@ ALIKE = 80
 COUNTERS, SLICE = 1 << 18, 1 << 14
 #: Classes of shingles for the bit sets that pairs are first compared by.
 CLASSES = 4096
+#: Bits by which tasks tell the documents of pairs from the others.
+MARKS = 1 << 23
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -185,17 +187,33 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 alike.append(100 * shared >= ALIKE * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    def held_by(pairs: DataFrame) -> DataFrame:
-        return docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
-
-    own = stored(held_by(pairs).mapInArrow(bits, "doc_id bigint, size bigint, bits binary"), "shingle-bits")
+    own = stored(_of_pairs(docs, pairs, bits, "doc_id bigint, size bigint, bits binary"), "shingle-bits")
     close = pairs.join(own.toDF("b", "m", "y"), "b").join(own.toDF("a", "n", "x"), "a")
     pairs = stored(close.select("a", "b", "x", "y", "n", "m").mapInArrow(bound, "a bigint, b bigint"), "pairs")
-    own = stored(held_by(pairs).mapInArrow(sets, "doc_id bigint, grams binary"), "shingle-sets")
+    own = stored(_of_pairs(docs, pairs, sets, "doc_id bigint, grams binary"), "shingle-sets")
     both = pairs.join(own.toDF("b", "y"), "b").join(own.toDF("a", "x"), "a")
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _of_pairs(docs: DataFrame, pairs: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``run`` over the documents of ``pairs``, where they are read: no text is shuffled.
+
+    The ids are marked in a set of bits of fixed size. A few other documents can have the same bit; they find no pair later.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("place")
+    marks = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(place).groupBy(F.expr("place div 64").alias("word"))
+    marked = np.zeros(MARKS // 64, np.int64)
+    for word, held in marks.agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))")).toLocalIterator():
+        marked[word] = held
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("place").to_numpy()
+            yield batch.filter(pa.array((marked[at >> 6] >> (at & 63)) & 1 == 1))
+
+    return docs.select("doc_id", "text", place).mapInArrow(lambda batches: run(wanted(batches)), schema)
+
+
 def _equal_sets(sizes: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) of documents to that with the least id among those of the same set."""
     same = ["n_shingles", "digest"]
