@@ -9,12 +9,16 @@ at most one stage.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import leaks, near_copies, pieces, privacy, quality
 from salesmart.sources.shared import stored
 
+KEY_SETTING = "salesmart.privacy.key"
+
 
 def reject_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the documents that pass the quality rules."""
@@ -32,8 +36,12 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Puts surrogates in place of personal data."""
-    return privacy.pseudonymise(docs, privacy.REPORT_KEY).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Puts surrogates in place of personal data.
+
+    The session setting ``salesmart.privacy.key`` holds the secret key. Without it a run makes its
+    own and forgets it, so the same person gets other surrogates in the next run.
+    """
+    return privacy.pseudonymise(docs, spark.conf.get(KEY_SETTING, None) or token_hex(32)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
