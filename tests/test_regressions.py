@@ -2,13 +2,15 @@
 
 from decimal import Decimal
 
-from salesmart.operators.kpis import repeat_customer_pct, top_product_margin
+from salesmart.operators.kpis import kpi_dashboard, repeat_customer_pct, top_product_margin
 from salesmart.functions.cleaning import parse_plain_decimal
 from salesmart.operators.silver import silver_with_lineage
 from salesmart.operators.star import star_view_from_silver
 from salesmart.plans import files
 from salesmart.schemas import RAW_COLUMNS
-from salesmart.streaming.feed_stream import SilverBatch
+from salesmart.streaming import feed_stream
+from salesmart.streaming.common import run_available_now
+from tests.helpers import assert_same_rows
 from tests.rows import T0, feed_df, feed_rows
 
 
@@ -51,7 +53,11 @@ def test_star_view_keeps_every_row_of_a_hot_customer(spark):
 
 
 def test_stream_goes_on_after_an_empty_first_batch(spark, scratch):
-    step, feed = SilverBatch(spark, f"{scratch}/silver", f"{scratch}/kpi"), feed_df(spark, feed_rows())
-    step(feed.limit(0), 0)
-    step(feed, 1)
-    assert spark.read.parquet(f"{scratch}/silver").count() == silver_with_lineage(feed).count()
+    feed, source, silver_dir, kpi_dir = feed_df(spark, feed_rows()), f"{scratch}/source", f"{scratch}/silver", f"{scratch}/kpi"
+    for delivery in (feed.limit(0), feed):
+        delivery.coalesce(1).write.mode("append").parquet(source)
+        run_available_now(feed_stream.start_silver_stream(spark, source, silver_dir, f"{scratch}/_silver", kpi_dir))
+        run_available_now(feed_stream.start_kpi_stream(spark, source, silver_dir, kpi_dir, f"{scratch}/_kpi"))
+    silver = silver_with_lineage(feed)
+    assert spark.read.parquet(silver_dir).count() == silver.count()
+    assert_same_rows(spark.read.parquet(f"{kpi_dir}/table").collect(), kpi_dashboard(silver).collect())
