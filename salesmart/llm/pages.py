@@ -9,14 +9,16 @@ would not show is left out: scripts, styles, the head, templates, and elements
 hidden by attribute or inline style.
 
 Defined cases: a null or empty page has an empty text; unclosed comments, tags
-and elements end with the page; repeated rows are rendered alike; nesting may be
-of any depth.
+and elements end with the page; text between the cells of a table is moved before
+the table; repeated rows are rendered alike; nesting may be of any depth, and time
+grows with the length of the page alone.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -26,32 +28,42 @@ from pyspark.sql import functions as F
 from salesmart.llm.words import text_blocks
 
 #: An attribute's name and value. A quote opens a value only right after the equals sign; one that never closes is an ordinary character.
-_VALUED = r"""=?+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]++)?+)?+"""
-_TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]++|{_VALUED}|=)*+)(?:>|\Z)""", re.S)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)|type\s*=\s*["']?hidden""", re.I)
-_START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(\d+)""", re.I)
+_VALUED = r"""(=?+[^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++))?+)?+"""
+_UNNAMED = re.sub(r"(?<!\\)\((?!\?)", "(?:", _VALUED)  # the same without groups
+_TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]++|{_UNNAMED}|=)*+)(?:>|\Z)""", re.S)
+_ATTRIBUTE = re.compile(_VALUED)
+_UNSHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is not markup.
-RAW = frozenset("script style textarea title".split())
+RAW = frozenset("script style textarea title noscript iframe noembed noframes".split())
 #: Elements that are never shown.
-UNSEEN = frozenset("head script style template noscript title datalist iframe object svg math".split())
+UNSEEN = frozenset("head script style template noscript noembed noframes title datalist iframe object svg math".split())
 #: Elements on lines of their own.
 BLOCK = frozenset("address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form "
                   "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table ul".split())
 #: Blocks with an empty line before and after.
 SPACED = frozenset("blockquote figure h1 h2 h3 h4 h5 h6 p pre table ol ul dl".split())
+#: Elements that may stand in a page's head; any other ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: The parts of a table, each with the elements that it may stand in.
+SECTIONS = frozenset("thead tbody tfoot".split())
+PARTS = {
+    "td": SECTIONS | {"tr", "table"}, "th": SECTIONS | {"tr", "table"}, "tr": SECTIONS | {"table"},
+    **dict.fromkeys([*SECTIONS, "caption", "colgroup", "col"], frozenset({"table"})),
+}
+#: Elements of a table that hold other parts but no text.
+FRAMES = SECTIONS | {"table", "tr"}
+#: No tag inside one of these ends an element outside it.
+WALLS = frozenset("table td th caption template".split())
 #: For a start tag: open elements that it ends, and elements beyond which it ends nothing.
 IMPLIED_END = {
-    "li": ({"li"}, {"ul", "ol", "menu"}),
-    "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-    "tr": ({"tr", "td", "th", "caption"}, {"table"}),
-    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-    "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}),
-    "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}),
-    "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
+    "li": ({"li"}, (BLOCK | WALLS) - {"li", "address", "div", "p"}),
+    "dt": ({"dt", "dd"}, (BLOCK | WALLS) - {"dt", "dd", "address", "div", "p"}),
+    "dd": ({"dt", "dd"}, (BLOCK | WALLS) - {"dt", "dd", "address", "div", "p"}),
+    "option": ({"option"}, {"select"}),
 }
 _ENDS_P = BLOCK - {"body", "html", "caption"}
 
@@ -59,55 +71,121 @@ _ENDS_P = BLOCK - {"body", "html", "caption"}
 class Element:
     """A tag with its attributes as written and its children: elements and strings."""
 
-    __slots__ = ("tag", "attributes", "children")
-
-    def __init__(self, tag: str, attributes: str = "") -> None:
-        self.tag, self.attributes, self.children = tag, attributes, []
+    __slots__ = ("tag", "written", "children")
+
+    def __init__(self, tag: str, written: str = "") -> None:
+        self.tag, self.written, self.children = tag, written, []
+
+    def attributes(self) -> dict[str, str]:
+        """Values by lower-case name; the first of a name counts."""
+        found: dict[str, str] = {}
+        for name, *values in _ATTRIBUTE.findall(self.written):
+            found.setdefault(name.lower(), unescape("".join(values)))
+        return found
+
+    def hidden(self) -> bool:
+        if not self.written:
+            return False
+        attributes = self.attributes()
+        return "hidden" in attributes or bool(_UNSHOWN.search(attributes.get("style", "")))
+
+
+class _Open:
+    """The open elements, outermost first. The places of every tag are kept, so no search walks through them."""
+
+    def __init__(self, root: Element) -> None:
+        self.stack, self.places = [root], defaultdict(list)
+
+    def push(self, element: Element) -> None:
+        self.places[element.tag].append(len(self.stack))
+        self.stack.append(element)
+
+    def nearest(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of ``tags``; 0, the root's, if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+    def close(self, place: int) -> None:
+        """Closes the element at ``place`` and all inside it."""
+        while len(self.stack) > place:
+            self.places[self.stack.pop().tag].pop()
+
+    def end(self, tag: str) -> None:
+        """An end tag closes the nearest open element of its name."""
+        place = self.nearest([tag])
+        if tag in PARTS:
+            walls = {"table"}
+        elif tag == "table":
+            walls = set()
+        elif tag in BLOCK or self.stack[place].hidden():
+            walls = WALLS
+        else:  # within a block, the end of text markup around that block is no end of the block
+            walls = WALLS | BLOCK
+        if place > self.nearest(walls):
+            self.close(place)
+
+    def add(self, node: Element | str) -> None:
+        """Puts a node into the innermost element. What has no place between the cells of a table goes before the table."""
+        parent = self.stack[-1]
+        if parent.tag in FRAMES and not (isinstance(node, Element) and node.tag in PARTS):
+            siblings = self.stack[self.places["table"][-1] - 1].children
+            siblings.insert(len(siblings) - 1, node)
+        else:
+            parent.children.append(node)
 
 
 def parse(html: str) -> Element:
     """The page's tree."""
     root = Element("html")
-    stack, at = [root], 0
-
-    def close(ends: set[str] | frozenset[str], within: set[str]) -> None:
-        """Closes the outermost open element of ``ends`` that is inside the nearest of ``within``."""
-        cut = None
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag in within:
-                break
-            if stack[i].tag in ends:
-                cut = i
-        if cut is not None:
-            del stack[cut:]
-
+    tree, at, seen = _Open(root), 0, set()
     while True:
         m = _TAG.search(html, at)
         if text := html[at:m.start() if m else len(html)]:
-            stack[-1].children.append(unescape(text))
+            if tree.stack[-1].tag == "head" and text.strip():
+                tree.close(len(tree.stack) - 1)
+            if tree.stack[-1].tag not in FRAMES or text.strip():
+                tree.add(unescape(text))
         if not m:
             return root
         at = m.end()
         if m[2] is None:
             continue
         tag = m[2].lower()
-        if m[1]:
-            close({tag}, {"table", "td", "th"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {tag})
+        if m[1] and tag != "br":
+            if tag not in ("html", "body"):
+                tree.end(tag)
             continue
-        if tag in ("html", "body") and tag == stack[-1].tag:
+        if tree.stack[-1].tag == "head" and tag not in IN_HEAD:
+            tree.close(len(tree.stack) - 1)
+        if tag == "html" or tag in ("head", "body") and (tag in seen or "body" in seen):
             continue
-        if tag in _ENDS_P:
-            close({"p"}, {"table", "td", "th", "li", "div", "blockquote"})
+        if tag in PARTS:
+            if not tree.nearest(["table"]):
+                continue
+            tree.close(tree.nearest(PARTS[tag]) + 1)
+            if tag in ("td", "th") and tree.stack[-1].tag != "tr":
+                row = Element("tr")
+                tree.add(row)
+                tree.push(row)
+        elif tag == "table" and tree.stack[-1].tag in FRAMES:
+            tree.close(tree.nearest(["table"]))
+        if tag in _ENDS_P and (p := tree.nearest(["p"])) > tree.nearest(WALLS):
+            tree.close(p)
         if tag in IMPLIED_END:
-            close(*IMPLIED_END[tag])
+            ends, walls = IMPLIED_END[tag]
+            if (place := tree.nearest(ends)) > tree.nearest(walls):
+                tree.close(place)
+        seen.add(tag)
         element = Element(tag, m[3])
-        stack[-1].children.append(element)
+        tree.add(element)
+        if m[3].endswith("/") and (tag in ("svg", "math") or tree.nearest(["svg", "math"])):
+            continue  # only drawings and formulas have elements that end with a slash
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
-            element.children.append(html[at:end.start() if end else len(html)])
+            content = html[at:end.start() if end else len(html)]
+            element.children.append(unescape(content) if tag == "textarea" else content)
             at = end.end() if end else len(html)
-        elif tag not in VOID and not m[3].endswith("/"):
-            stack.append(element)
+        elif tag not in VOID:
+            tree.push(element)
 
 
 class _Lines:
@@ -175,7 +253,7 @@ def render(root: Element) -> str:
             out = around
         elif isinstance(node, str):
             out.text(node, as_is)
-        elif node.tag in UNSEEN or _HIDDEN.search(node.attributes):
+        elif node.tag in UNSEEN or node.hidden():
             continue
         elif node.tag == "br":
             out.end()
@@ -199,7 +277,7 @@ def render(root: Element) -> str:
                 out.end(gap)
                 todo.append(("end", gap, False))
                 if tag in ("ul", "ol", "menu"):
-                    first = _START.search(node.attributes)
+                    first = re.match(r"\s*([+-]?[0-9]{1,9})", node.attributes().get("start", ""))
                     counters.append((int(first[1]) if first else 1) if tag == "ol" else None)
                     todo.append(("list", None, False))
                 elif tag == "li":
