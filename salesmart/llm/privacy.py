@@ -2,8 +2,10 @@
 
 Found are e-mail addresses, phone numbers (international, with a leading zero, or
 ten digits), card numbers, IPv4 and IPv6 addresses, bank accounts (IBAN), national
-ids of several countries, and names in Latin or Cyrillic script that follow a
-title or pair a known given name with a surname. Surrogates
+ids of several countries, and names in Latin, Cyrillic or Arabic script. A name is
+one or two words after a title, two after a phrase that introduces a person ("my name
+is"), or a known given name with a surname, also in capitals, and with the surname
+first where it stands alone ("Smith, John"). Surrogates
 depend on a secret key and on the entity alone, so an entity reads the same in
 every document (coreference). They are made by reversible steps, so two entities
 never get the same surrogate, whatever the size of the corpus:
@@ -15,7 +17,8 @@ never get the same surrogate, whatever the size of the corpus:
 * an IBAN keeps its country, and its check digits their relation to the rest;
 * an IPv6 address is written in full first, so all its spellings read the same;
 * an IPv4 address passes through a keyed network of four rounds on its halves;
-* a given name is exchanged for another of the same gender and script.
+* a given name is exchanged for another of the same gender and script; any other word
+  of a name is ciphered again as long as the result is a known given name.
 
 Everything is a Spark SQL expression on the row itself: no shuffle, no join and
 no Python. ``check_surrogates`` verifies distinctness over a whole corpus.
@@ -41,7 +44,8 @@ GIVEN_NAMES = [names.split() for names in (
         "Kimberly Kristin Lena Lisa Louise Lucia Lucy Manon Margaret Marie Marta Martha Mary Megan Melissa Michelle Monica Monika "
         "Nancy Natalie Nathalie Nicole Olivia Pamela Patricia Paula Petra Pilar Priya Rachel Rebecca Renate Rosa Ruth Sabine Samantha "
         "Sandra Sara Sharon Silvia Simone Sofia Stefanie Stephanie Susan Susanne Sylvie Teresa Theresa Ursula Valentina Valerie "
-        "Vanessa Vera Veronica Victoria Virginia Wendy Yasmin Yvonne Zoe",
+        "Vanessa Vera Veronica Victoria Virginia Wendy Yasmin Yvonne Zoe "
+        "Aisha Amina Ananya Deepa Fang Hui Jing Kavita Khadija Lakshmi Layla Leila Mei Meera Mariam Nadia Noor Padma Sakura Sunita Xiu Yan Yuki Zahra Zainab",
         "Adam Carlos Daniel David James John Lukas Martin Michael Paul Peter Thomas Aaron Adrian Ahmed Alan Albert Alberto Alejandro "
         "Alessandro Alexander Alfred Ali Andreas Andrew Anthony Antoine Antonio Arthur Benjamin Bernard Bernd Brandon Brian Bruce "
         "Bruno Carl Charles Christian Christoph Christopher Claude Craig Dennis Diego Dieter Dominik Donald Douglas Edward Emil "
@@ -52,7 +56,8 @@ GIVEN_NAMES = [names.split() for names in (
         "Mario Markus Matthew Matthias Maximilian Miguel Mohammed Nathan Nicholas Nicolas Oliver Omar Oscar Pablo Patrick Pedro Philip "
         "Philippe Pierre Rafael Ralph Raymond Ricardo Richard Robert Roberto Roger Roland Ronald Russell Ryan Samuel Scott Sebastian "
         "Sergio Simon Stefan Stephen Steven Terry Theodore Timothy Tobias Tom Uwe Victor Vincent Walter Werner William Wolfgang "
-        "Zachary",
+        "Zachary "
+        "Abdullah Amit Arjun Bilal Chen Hamza Hassan Hiroshi Hussein Jun Kenji Khalid Mahmoud Mustafa Raj Rahul Rajesh Sanjay Takashi Vijay Wei Yusuf",
         "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна Александра Алина Алла Анастасия Валентина Валерия Варвара Вероника "
         "Виктория Галина Дарья Диана Евгения Екатерина Елизавета Жанна Зинаида Инна Карина Кристина Ксения Лариса Лидия Любовь Людмила "
         "Маргарита Марина Надежда Нина Оксана Полина Раиса София Тамара Ульяна Юлия Яна",
@@ -60,11 +65,13 @@ GIVEN_NAMES = [names.split() for names in (
         "Василий Виктор Виталий Владимир Владислав Всеволод Вячеслав Геннадий Георгий Глеб Григорий Даниил Денис Евгений Егор Игорь "
         "Илья Кирилл Константин Лев Леонид Максим Матвей Никита Олег Пётр Роман Руслан Семён Станислав Степан Тимофей Фёдор Эдуард "
         "Юрий Яков Ярослав",
+        "فاطمة عائشة مريم زينب خديجة ليلى سارة نور هدى سلمى أمينة رانيا",
+        "محمد أحمد علي عمر حسن حسين خالد إبراهيم يوسف مصطفى محمود سعيد",
 )]
 #: Letters and digits that may stand for each other.
 ALPHABETS = [
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "çñ",
-    "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
+    "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
 ]
 TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Monsieur|Madame|Señor|Señora"
 
@@ -94,10 +101,17 @@ _ID = _ALONE + "(?:" + "|".join([
 #: Country codes of phone numbers.
 _CODE = r"^(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _SURNAME = r"\p{Lu}[\p{Ll}]+(?:-\p{Lu}[\p{Ll}]+)?"
-#: By initial, which spares most comparisons.
-_GIVEN = "|".join(f"{initial}(?:{'|'.join(name[1:] for names in GIVEN_NAMES for name in names if name[0] == initial)})"
-                  for initial in sorted({name[0] for names in GIVEN_NAMES for name in names}))
-_NAME = rf"(?=\p{{Lu}})(?:(?<=\b(?:{TITLES})\.? ){_SURNAME}(?: {_SURNAME})?|\b(?:{_GIVEN}) {_SURNAME}\b)"
+#: By initial, which spares most comparisons; in Latin and Cyrillic script also in capitals.
+_FORMS = sorted({form for names in GIVEN_NAMES for name in names for form in (name, name.upper())})
+_GIVEN = "|".join(f"{initial}(?:{'|'.join(form[1:] for form in _FORMS if form[0] == initial)})" for initial in sorted({form[0] for form in _FORMS}))
+#: What a person's name follows.
+CUES = "[Mm]y name is|I am|[Ss]igned by|[Ww]ritten by|[Cc]ontact|[Nn]ame:|[Aa]uthor:|[Rr]egards,|[Ss]incerely,"
+#: After a given name, these make a place or an institution of it.
+PLACES = ("Airport|Avenue|Award|Cathedral|City|College|County|Falls|Foundation|Hospital|Institute|Island|Islands|Library|Museum|Prize|River|Road|School|Square|"
+          "Station|Street|University")
+_AFTER_GIVEN = rf"(?!(?:{PLACES})\b)(?:{_SURNAME}|\p{{Lu}}{{2,}}|\p{{IsArabic}}{{2,}})(?![\p{{L}}])"
+_NAME = (rf"(?=[\p{{Lu}}\p{{IsArabic}}])(?:(?<=\b(?:{TITLES})\.? ){_SURNAME}(?: {_SURNAME})?|(?<=\b(?:{CUES})[ \n]){_SURNAME} {_SURNAME}(?!\p{{L}})"
+         rf"|(?<![\p{{L}}\p{{N}}])(?:{_GIVEN}) {_AFTER_GIVEN}|(?<![^\n;:(])(?:{_SURNAME}|\p{{Lu}}{{2,}}), (?:{_GIVEN})(?![^\n;.)]))")
 #: In order of preference where two could start at one place.
 KINDS = {"email": _EMAIL, "ip": _IP, "iban": _IBAN, "id": _ID, "card": _CARD, "phone": _PHONE, "name": _NAME}
 ENTITY = "|".join(f"(?:{p})" for p in KINDS.values())
@@ -212,22 +226,37 @@ def _phone(key: str, text: Column) -> Column:
     return F.concat(code, _refilled(rest, _ciphered(key, "phone", _bare(rest))))
 
 
+#: How often a word is ciphered at most to get away from known names. Each time, far less than one word in ten is one.
+TRIES = 20
+
+
 def _word(key: str, word: Column) -> Column:
-    """A known given name moves along its own list; any other word is ciphered, unless that makes a known name."""
-    out = _refilled(word, _ciphered(key, "name", _bare(word)))
-    for names in GIVEN_NAMES:
-        listed = F.split(F.lit(" ".join(names)), " ")
-        shift = _amount(key, F.lit("given"), F.lit(names[0])) % (len(names) - 1) + 1
-        at = F.array_position(listed, word)
-        out = F.when(at > 0, F.element_at(listed, (F.pmod(at - 1 + shift, F.lit(len(names))) + 1).cast("int"))).otherwise(out)
-    return out
+    """A known given name moves along its own list; any other word is ciphered until it is no known name.
+
+    That keeps the step reversible, so different words stay different.
+    """
+    lists = [[name.lower() for name in names] for names in GIVEN_NAMES]
+    known = F.split(F.lit(" ".join(name for names in lists for name in names)), " ")
+
+    def exchanged(bare: Column) -> Column:
+        step = lambda text, i: F.when((i == 0) | F.array_contains(known, text), _ciphered(key, "name", text)).otherwise(text)
+        out = _refilled(word, F.aggregate(F.sequence(F.lit(0), F.lit(TRIES)), bare, step))
+        for names in lists:
+            listed = F.split(F.lit(" ".join(names)), " ")
+            shift = _amount(key, F.lit("given"), F.lit(names[0])) % (len(names) - 1) + 1
+            at = F.array_position(listed, bare)
+            other = F.element_at(listed, (F.pmod(at - 1 + shift, F.lit(len(names))) + 1).cast("int"))
+            out = F.when(at > 0, F.when(word == F.upper(word), F.upper(other)).otherwise(F.initcap(other))).otherwise(out)
+        return out
+
+    return _let(_bare(word), exchanged)
 
 
 def kind_of(entity: Column) -> Column:
     """The kind of an entity, told from its own form."""
     return (F.when(F.contains(entity, F.lit("@")), "email").when(entity.rlike(rf"^(?:{_IP})$"), "ip")
             .when(entity.rlike(rf"^(?:{_IBAN})$"), "iban").when(entity.rlike(rf"^(?:{_ID})$"), "id")
-            .when(entity.rlike(r"^\p{Lu}"), "name").when(entity.rlike(rf"^(?:{_CARD})$"), "card").otherwise("phone"))
+            .when(entity.rlike(r"^[\p{Lu}\p{IsArabic}]"), "name").when(entity.rlike(rf"^(?:{_CARD})$"), "card").otherwise("phone"))
 
 
 def surrogate(entity: Column, key: str) -> Column:

@@ -197,3 +197,22 @@ def test_surrogates_for_every_form(spark):
     assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
     plain = "on 01-02-2024 12:30 at 1700000000, std::vector and 0.123456789"
     assert spark.createDataFrame([(plain,)], "text string").select(F.size(privacy.entities(F.col("text")))).first()[0] == 0
+
+
+def test_name_forms(spark):
+    # Made up for the test: none of these is a person.
+    names = {
+        "Wei Zhang": "Wei Zhang", "so Aisha Khan said": "Aisha Khan", "JOHN SMITH": "JOHN SMITH", "Smith, John": "Smith, John", "محمد العلي": "محمد العلي",
+        "My name is Tolu Adeyemi.": "Tolu Adeyemi", "Regards,\nOle Gunnar": "Ole Gunnar", "Victoria Station": None, "In Paris, Victoria said": None, "I am Here": None,
+    }
+    docs = spark.createDataFrame([(t,) for t in names], "text string")
+    found = {r["text"]: r["found"] for r in docs.select("text", privacy.entities(F.col("text")).alias("found")).collect()}
+    assert found == {text: [name] if name else [] for text, name in names.items()}
+    assert privacy.check_surrogates(docs, "key").count() == 0
+
+
+def test_no_two_short_names_share_a_surrogate(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    short = {a + b + c for a in "AEIOU" for b in letters for c in letters} | {name for names in privacy.GIVEN_NAMES for name in names}
+    words = spark.createDataFrame([(w,) for w in sorted(short)], "word string").repartition(8)
+    assert words.select(privacy._word("key", F.col("word"))).distinct().count() == len(short)
