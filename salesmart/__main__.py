@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from salesmart.plans import backfill, customers, exports, files, incremental, kpi_refresh, lakehouse, medallion, reports
+from salesmart.plans import analysis, backfill, customers, exports, files, incremental, kpi_refresh, lakehouse, medallion, reports
 from salesmart.streaming import feed_stream, files_stream
 
 JOBS = {
@@ -31,7 +31,7 @@ JOBS = {
         "region_sales_share", "kpi_regional_growth", "kpi_regional_growth_quarterly",
         "kpi_top_product_margin", "kpi_top_product_margin_by_region", "kpi_churn_risk",
         "kpi_churn_risk_mix", "kpi_sales_by_month", "kpi_sales_by_category", "kpi_daily_sales",
-        "late_arrival_report", "region_text_variants", "customer_activity",
+        "late_arrival_report", "region_text_variants", "customer_activity", "kpi_dashboard_canonical_regions",
     ]},
     "bronze_load": medallion.bronze_load,
     "medallion_refresh": medallion.medallion_refresh,
@@ -49,6 +49,10 @@ JOBS = {
     "customer_cohort_retention": customers.customer_cohort_retention,
     "silver_date_backfill": backfill.silver_date_backfill,
     "gold_star_csv_export": exports.gold_star_csv_export,
+    "dimension_history": analysis.dimension_history,
+    "sales_cube": analysis.sales_cube,
+    "price_outlier_review": analysis.price_outlier_review,
+    "product_demand_forecast": analysis.product_demand_forecast,
     "bronze_stream_ingest": feed_stream.bronze_stream_ingest,
     "silver_stream_dedup": feed_stream.silver_stream_dedup,
     "kpi_dashboard_stream": feed_stream.kpi_dashboard_stream,

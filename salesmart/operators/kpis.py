@@ -25,12 +25,13 @@ def _ratio(num: Column, den: Column, scale: float = 1.0) -> Column:
     return F.when(den != 0, n / den.cast("double"))
 
 
-def regional_measures(silver: DataFrame, by: Sequence[str] = ("region",)) -> DataFrame:
+def regional_measures(silver: DataFrame, by: Sequence[str] = ("region",), *more: Column) -> DataFrame:
     """total_sales, avg_profit and exact unique_customers per group (null is a group)."""
     return silver.groupBy(*by).agg(
         F.sum("sales").alias("total_sales"),
         _ratio(F.sum("profit"), F.count(F.lit(1))).alias("avg_profit"),
         F.count_distinct("customer_id").alias("unique_customers"),
+        *more,
     )
 
 
@@ -45,6 +46,19 @@ def kpi_dashboard(silver: DataFrame, drop_null_region: bool = False) -> DataFram
     return regional_measures(src, ("region",))
 
 
+def kpi_dashboard_canonical(silver: DataFrame) -> DataFrame:
+    """The regional KPI table with one row per region, however its text is written.
+
+    Texts that differ only in case or in white space around them are one region, named by its most
+    frequent spelling (ties: the lowest by code point). Empty text and NA mean no region.
+    """
+    spelling = F.regexp_replace("region", r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    folded = F.lower(spelling)
+    known = silver.withColumns({"region_key": F.when(~folded.isin("", "na"), folded), "spelling": F.when(~folded.isin("", "na"), spelling)})
+    named = regional_measures(known, ("region_key",), F.mode("spelling", True).alias("region"))
+    return named.select("region", "total_sales", "avg_profit", "unique_customers")
+
+
 def total_sales(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sum of sales and number of orders, overall or per group."""
     return silver.groupBy(*by).agg(

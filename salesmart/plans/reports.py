@@ -744,6 +744,25 @@ FROM r GROUP BY received_date
 """
 
 
+def kpi_dashboard_canonical_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional KPI table with every region under its most frequent spelling."""
+    return kpis.kpi_dashboard_canonical(silver(spark, data_dir))
+
+
+KPI_DASHBOARD_CANONICAL_REGIONS_SQL = with_silver(
+    """
+, spelled AS (SELECT *, CASE WHEN lower(trim(region)) NOT IN ('', 'na') THEN trim(region) END AS spelling FROM silver),
+names AS (
+    SELECT lower(spelling) AS region_key, spelling FROM spelled WHERE spelling IS NOT NULL GROUP BY spelling
+    QUALIFY row_number() OVER (PARTITION BY lower(spelling) ORDER BY count(*) DESC, spelling) = 1
+)
+SELECT names.spelling AS region, sum(sales) AS total_sales, CAST(sum(profit) AS DOUBLE) / count(*) AS avg_profit,
+       count(DISTINCT customer_id) AS unique_customers
+FROM spelled LEFT JOIN names ON region_key = lower(spelled.spelling) GROUP BY names.spelling
+"""
+)
+
+
 def region_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver region values grouped by their trimmed, lower-cased form."""
     return audit.region_variants(silver(spark, data_dir))

@@ -13,4 +13,4 @@ def test_cli_writes_a_report(spark, data_root, scratch):
 
 
 def test_cli_knows_every_job():
-    assert len(JOBS) == 71 and all(callable(f) for f in JOBS.values())
+    assert len(JOBS) == 76 and all(callable(f) for f in JOBS.values())
