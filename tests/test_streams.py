@@ -156,3 +156,15 @@ def test_landed_files_stream_through_all_layers(spark, scratch, files_per_batch)
     silver = files.silver_from_files(spark, f"{scratch}/landing")
     assert sorted_rows(spark.read.parquet(streams.silver).select(*files.FILE_SILVER_COLUMNS)) == sorted_rows(silver)
     assert sorted_rows(found) == sorted_rows(kpis.kpi_dashboard(silver)) == sorted_rows(spark.read.parquet(f"{streams.kpis}/table"))
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_feed_queries_read_a_file_or_a_folder_of_parts(spark, scratch, parts):
+    deliveries = made_up_deliveries(n_files=3)
+    write_deliveries(f"{scratch}/txn_feed.parquet" if parts > 1 else scratch, deliveries if parts > 1 else [sum(deliveries, [])])
+    if parts == 1:
+        os.rename(f"{scratch}/delivery_000.parquet", f"{scratch}/txn_feed.parquet")
+    silver = silver_with_lineage(feed_df(spark, [r for d in deliveries for r in d]))
+    assert feed_stream.bronze_stream_ingest(spark, scratch).count() == sum(len(d) for d in deliveries)
+    assert sorted_rows(feed_stream.silver_stream_dedup(spark, scratch)) == sorted_rows(silver.select(*SILVER_COLUMNS))
+    assert sorted_rows(feed_stream.kpi_dashboard_stream(spark, scratch)) == sorted_rows(kpis.kpi_dashboard(silver))
