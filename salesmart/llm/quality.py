@@ -7,8 +7,8 @@ repeated three-word sequences. The rest is judged by an isolation forest: random
 splits isolate an unusual document after few steps, so a short mean path means
 junk. Labelled documents set the threshold.
 
-The forest is fitted on a bounded sample of labelled rows (``SAMPLE_ROWS``).
-Scoring is one pass over the documents without a shuffle.
+Each tree is grown from a few rows drawn from all labelled documents, as the method has it; the
+threshold comes from all of them. Scoring is one pass over the documents without a shuffle.
 
 Defined cases: a null text is empty and fails the word rule; with no usable
 labels only the two fixed rules apply; repeated rows are judged alike; columns
@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.words import gram_hashes, hash_slices, split_words, text_blocks
+from salesmart.sources.shared import stored
 
-#: Most labelled documents read to fit the forest and its threshold.
-SAMPLE_ROWS = 20_000
+#: Number of trees, and good documents that each is grown from.
 TREES, TREE_ROWS = 200, 256
 #: Share of junk among the rows a tree is grown from, so that junk stays rare there.
 CONTAMINATION = 0.05
@@ -173,10 +173,28 @@ def grow_forest(x: np.ndarray, junk: np.ndarray, seed: int = 7) -> Forest:
     return forest
 
 
-def _sampled_labels(labels: DataFrame) -> DataFrame:
-    """At most ``SAMPLE_ROWS`` labelled ids, in an order that does not depend on storage."""
-    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
-    return known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(SAMPLE_ROWS)
+def _rows_for_trees(measured: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Rows for all trees, drawn from every labelled document in an order that does not depend on storage."""
+    rows = []
+    for junk in (False, True):
+        drawn = measured.where(F.col("junk") == junk).orderBy(F.xxhash64("doc_id"), "doc_id", "x").limit(TREES * TREE_ROWS)
+        rows += drawn.select("x", "junk").collect()
+    rows.sort()
+    return np.array([r["x"] for r in rows]).reshape(len(rows), 3), np.array([r["junk"] for r in rows], bool)
+
+
+def _low_path(measured: DataFrame, forest: Forest, share: float) -> float:
+    """The mean path length that ``share`` of all good labelled documents stay below."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.array(batch.column("x").to_pylist(), float).reshape(batch.num_rows, 3)
+            yield pa.RecordBatch.from_pydict({"path": pa.array(forest.mean_path(x))})
+
+    good = measured.where("NOT junk").select("x")
+    below, part = divmod(share * (good.count() - 1), 1)
+    near = good.mapInArrow(run, "path double").orderBy("path").offset(int(below)).limit(2).collect()
+    return float(np.quantile([r["path"] for r in near], part if len(near) > 1 else 0))
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Forest:
@@ -186,15 +204,17 @@ def fit(docs: DataFrame, labels: DataFrame) -> Forest:
         for batch in text_blocks(batches):
             c = rule_counts(batch.column("text"))
             usable = ~_base_failed(c)
-            x = _features(c)[usable]
-            junk = np.asarray(batch.column("quality").to_numpy(zero_copy_only=False))[usable] == 0
-            yield pa.RecordBatch.from_pydict({"x": pa.array(list(x), pa.list_(pa.float64())), "junk": pa.array(junk)})
-
-    labelled = docs.select("doc_id", "text").join(F.broadcast(_sampled_labels(labels)), "doc_id")
-    rows = labelled.mapInArrow(measure, "x array<double>, junk boolean").collect()
-    rows.sort()
-    x = np.array([r["x"] for r in rows]).reshape(len(rows), 3)
-    return grow_forest(x, np.array([r["junk"] for r in rows], bool))
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").filter(pa.array(usable)),
+                                              "x": pa.array(list(_features(c)[usable]), pa.list_(pa.float64()))})
+
+    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select(F.col("doc_id").cast("bigint"), (F.col("quality") == 0).alias("junk"))
+    # Texts are measured where they lie; only the statistics meet the labels.
+    features = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(measure, "doc_id bigint, x array<double>")
+    measured = stored(features.join(known, "doc_id"), "quality-measures")
+    forest = grow_forest(*_rows_for_trees(measured))
+    if forest.threshold >= 0:
+        forest.threshold = _low_path(measured, forest, CLEAN_LOSS)
+    return forest
 
 
 def _base_failed(c: dict[str, np.ndarray]) -> np.ndarray:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -216,3 +217,16 @@ def test_no_two_short_names_share_a_surrogate(spark):
     short = {a + b + c for a in "AEIOU" for b in letters for c in letters} | {name for names in privacy.GIVEN_NAMES for name in names}
     words = spark.createDataFrame([(w,) for w in sorted(short)], "word string").repartition(8)
     assert words.select(privacy._word("key", F.col("word"))).distinct().count() == len(short)
+
+
+def test_quality_threshold_comes_from_all_labels(spark, monkeypatch):
+    # Made up for the test: more good documents than the trees are grown from, each with its own share of symbols.
+    monkeypatch.setattr(quality, "TREES", 2)
+    monkeypatch.setattr(quality, "TREE_ROWS", 8)
+    texts = [(i, " ".join(f"word{i}x{j}" + "#" * (j < i % 50) for j in range(60))) for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 40 > 0)) for i in range(400)], "doc_id long, quality int")
+    forest = quality.fit(docs, labels)
+    x = quality._features(quality.rule_counts(pa.array([t for _, t in texts])))
+    good = np.array([i % 40 > 0 for i in range(400)])
+    assert forest.threshold == pytest.approx(np.quantile(forest.mean_path(x[good]), quality.CLEAN_LOSS))
