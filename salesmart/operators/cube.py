@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,21 @@ SUMS = {"units": "quantity", "total_sales": "sales", "total_profit": "profit", "
 def sales_cube(silver: DataFrame, by: Sequence[str] = CUBE_COLUMNS) -> DataFrame:
     """One row per subset of ``by`` and combination of its values; ``grouped_by`` names the subset.
 
-    Orders are first summed per combination and customer. Only those sums are repeated for each subset.
+    Orders are summed per combination and customer, and each customer's sums are brought together. They are
+    repeated for each subset only there, where they shrink to one row per group before they are passed on.
     """
     orders = silver.withColumn("order_month", F.trunc("order_date", "month"))
     fine = orders.groupBy(*by, "customer_id").agg(F.count("*").alias("orders"), *[F.sum(c).alias(name) for name, c in SUMS.items()])
-    cube = fine.cube(*by).agg(
-        F.grouping_id().alias("_left_out"), F.sum("orders").alias("orders"), F.count_distinct("customer_id").alias("unique_customers"),
-        *[F.sum(name).cast("decimal(28,2)").alias(name) for name in SUMS],
-    )
-    inside = [F.when(F.col("_left_out").bitwiseAND(1 << (len(by) - 1 - i)) == 0, c) for i, c in enumerate(by)]
-    return cube.select(F.concat_ws(",", *inside).alias("grouped_by"), *by, "orders", "unique_customers", *SUMS)
+    subsets = [subset for n in range(len(by) + 1) for subset in combinations(by, n)]
+    groups = F.array(*[
+        F.struct(F.lit(",".join(subset)).alias("grouped_by"), *[(F.col(c) if c in subset else F.lit(None).cast(orders.schema[c].dataType)).alias(c) for c in by])
+        for subset in subsets
+    ])
+    measures = ["orders", *SUMS]
+    keys = ["grouped_by", *by]
+    # Many parts, as each row becomes one for every subset.
+    parts = 4 * int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated = fine.repartition(parts, "customer_id").select("customer_id", *measures, F.explode(groups).alias("_group"))
+    per_customer = repeated.select("customer_id", "_group.*", *measures).groupBy("customer_id", *keys).agg(*[F.sum(m).alias(m) for m in measures])
+    return per_customer.groupBy(*keys).agg(
+        F.sum("orders").alias("orders"), F.count("customer_id").alias("unique_customers"), *[F.sum(name).cast("decimal(28,2)").alias(name) for name in SUMS])
