@@ -18,14 +18,15 @@ US_DATE = "MM/dd/yyyy"
 def backfill_dates(silver: DataFrame, bronze: DataFrame, date_format: str = ISO_DATE) -> DataFrame:
     """Silver with the dates that the raw records of undated rows give in ``date_format``; ``backfilled`` marks those rows.
 
-    A silver row finds its record by file and line. Only records with such a date take part,
-    so dated rows are left as they are and a second run changes nothing.
+    An undated row finds its record by file and line. Dated rows take no part in that, so they are
+    neither moved nor changed, and a second run changes nothing.
     """
     found = parse_date("order_date", date_format)
     dates = bronze.select("src_file", "src_row", found.alias("_date")).where("_date IS NOT NULL").distinct()
-    undated = F.col("order_date").isNull()
-    rows = silver.drop("backfilled").join(dates, ["src_file", "src_row"], "left").withColumn("backfilled", undated & F.col("_date").isNotNull())
-    return rows.withColumn("order_date", F.coalesce("order_date", "_date")).drop("_date")
+    rows = silver.drop("backfilled")
+    undated = rows.where("order_date IS NULL").drop("order_date").join(dates, ["src_file", "src_row"], "left")
+    filled = undated.withColumnRenamed("_date", "order_date").withColumn("backfilled", F.col("order_date").isNotNull())
+    return rows.where("order_date IS NOT NULL").withColumn("backfilled", F.lit(False)).unionByName(filled)
 
 
 def replace_dates(spark: SparkSession, silver_dir: str, bronze: DataFrame, target: str, date_format: str = ISO_DATE) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from salesmart.operators.merge import merge_cleaned
 from salesmart.operators.silver import silver_with_lineage
+from salesmart.plans.backfill import US_DATE, backfill_dates
 from tests.rows import feed_df, feed_rows
 from tests.test_plans import plan
 
@@ -16,3 +17,12 @@ def test_large_delivery_leaves_silver_rows_where_they_are(spark):
 
     written = silver.localCheckpoint()
     assert "Exchange hashpartitioning" not in plan(merge_cleaned(written, delivery, max_broadcast_keys=1))
+
+
+def test_backfill_leaves_dated_rows_where_they_are(spark):
+    feed = feed_df(spark)
+    filled = backfill_dates(silver_with_lineage(feed).localCheckpoint(), feed, US_DATE)
+    assert filled.count() == 9
+    # Dated rows come first in the union, right from where they are stored.
+    dated = plan(filled).split("\n   +- ")[0]
+    assert "Union" in dated and "isnotnull(order_date" in dated and "Exchange" not in dated
