@@ -26,6 +26,10 @@ from salesmart.streaming.common import append_batch, run_available_now, started
 from salesmart.streaming.orders import follow_table, kpi_table, start_kpis, start_silver
 
 
+#: Bytes of landed text that one micro-batch takes in, if its number of files is not given.
+BATCH_SIZE = 1 << 30
+
+
 def _ingest_batch(landing_dir: str, bronze_dir: str, quarantine_dir: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -49,19 +53,21 @@ def start_csv_stream(
     bronze_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 64,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Starts the stream that watches ``landing_dir`` for new CSV files.
 
-    At most ``files_per_batch`` files (oldest first) go into one micro-batch,
-    which bounds the work per batch.
+    Files are taken oldest first. A micro-batch takes ``BATCH_SIZE`` bytes of text, or
+    ``files_per_batch`` files at most if that is given. The size bounds its work as well,
+    and many small files do not make many micro-batches, each of which has a fixed cost.
     """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_SIZE}
     source = (
         spark.readStream.format("text")
         .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**limit)
         .load(landing_dir)
     )
     writer = (

@@ -119,6 +119,17 @@ def test_csv_stream_processes_each_file_once(spark, scratch):
     assert sorted_rows(spark.read.parquet(f"{out}/quarantine").drop("batch_id")) == sorted_rows(quarantine)
 
 
+def test_many_small_files_do_not_make_many_micro_batches(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    for k in range(70):  # made up for the test
+        with open(f"{scratch}/landing/{k:02d}.csv", "w", encoding="utf-8") as fh:
+            fh.write(FILES["b/three.csv"].split("\n")[0] + f"\n{k},C1,P1,West,2026-07-01,1,5,1,c,d")
+    run_available_now(files_stream.start_csv_stream(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/quarantine", f"{scratch}/_checkpoint"))
+    bronze = spark.read.parquet(f"{scratch}/bronze")
+    assert sorted(int(r["order_id"]) for r in bronze.collect()) == list(range(70))
+    assert bronze.select("batch_id").distinct().count() == 1
+
+
 def test_silver_stream_recovers_from_a_failure_inside_a_batch(spark, scratch, monkeypatch):
     deliveries = made_up_deliveries(n_files=4, seed=11)
     write_deliveries(f"{scratch}/source", deliveries)
