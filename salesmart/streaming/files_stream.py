@@ -99,7 +99,7 @@ class FileStreams:
         self.spark, self.landing_dir, self.root = spark, landing_dir, root
         self.bronze, self.silver, self.kpis = f"{root}/retail_sales", f"{root}/silver_sales", f"{root}/kpi_dashboard"
 
-    def start_all(self, files_per_batch: int = 64, available_now: bool = True) -> Iterator[StreamingQuery]:
+    def start_all(self, files_per_batch: int | None = None, available_now: bool = True) -> Iterator[StreamingQuery]:
         """Starts files to bronze, bronze to silver and silver to KPIs, one after another as the caller asks for them."""
         checkpoint = lambda name: f"{self.root}/_checkpoint/{name}"
         yield start_csv_stream(self.spark, self.landing_dir, self.bronze, f"{self.bronze}_quarantine", checkpoint("bronze"), files_per_batch, available_now)
@@ -107,7 +107,7 @@ class FileStreams:
         yield start_silver(records, clean_records, FILE_ORDER, self.silver, checkpoint("silver"), self.kpis, available_now)
         yield start_kpis(self.spark, self.silver, clean_records(records).schema, self.kpis, checkpoint("kpis"), available_now)
 
-    def catch_up(self, files_per_batch: int = 64) -> DataFrame:
+    def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
         """Takes in all files that have landed and returns the KPI table."""
         for query in self.start_all(files_per_batch):
             run_available_now(query)

@@ -129,6 +129,10 @@ def test_many_small_files_do_not_make_many_micro_batches(spark, scratch):
     assert sorted(int(r["order_id"]) for r in bronze.collect()) == list(range(70))
     assert bronze.select("batch_id").distinct().count() == 1
 
+    layers = files_stream.FileStreams(spark, f"{scratch}/landing", f"{scratch}/lake")
+    assert layers.catch_up().collect()[0]["total_sales"] == 350
+    assert spark.read.parquet(layers.bronze).select("batch_id").distinct().count() == 1
+
 
 def test_silver_stream_recovers_from_a_failure_inside_a_batch(spark, scratch, monkeypatch):
     deliveries = made_up_deliveries(n_files=4, seed=11)
