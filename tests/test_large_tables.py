@@ -1,5 +1,8 @@
 """What keeps jobs over large tables small: whole rows are shuffled no more than needed."""
 
+import pytest
+
+from salesmart.operators.dedup import dedup_orders
 from salesmart.operators.merge import merge_cleaned
 from salesmart.operators.silver import silver_with_lineage
 from salesmart.plans.backfill import US_DATE, backfill_dates
@@ -26,3 +29,38 @@ def test_backfill_leaves_dated_rows_where_they_are(spark):
     # Dated rows come first in the union, right from where they are stored.
     dated = plan(filled).split("\n   +- ")[0]
     assert "Union" in dated and "isnotnull(order_date" in dated and "Exchange" not in dated
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def steps_before_shuffle(ran: str) -> list[str]:
+    """What a plan does with the rows of its scans before their first exchange."""
+    lines = [(len(line) - len(line.lstrip(" :+-")), line.lstrip(" :+-")) for line in ran.splitlines()]
+    steps = []
+    for i, (depth, name) in enumerate(lines):
+        if "Scan ExistingRDD" in name:
+            for above, step in reversed(lines[:i]):
+                if above < depth:
+                    depth = above
+                    if "Exchange" in step:
+                        break
+                    steps.append(step)
+    return steps
+
+
+@pytest.mark.parametrize("job", [dedup_orders])
+def test_whole_records_are_sorted_only_after_the_shuffle(spark, job):
+    df = job(feed_df(spark))
+    assert df.count() and df.collect()
+    steps = steps_before_shuffle(plan(df).split("== Initial Plan ==")[0])
+    assert steps and not [step for step in steps if "Sort" in step or "WindowGroupLimit" in step]
+
+
+@pytest.mark.parametrize("crowded", [0, 1, 2])
+def test_orders_with_very_many_records_give_the_same_rows(spark, crowded):
+    feed = feed_df(spark).repartition(5, "src_row")
+    kept = rows_of(dedup_orders(feed, crowded=crowded))
+    assert kept == rows_of(dedup_orders(feed)) and len(kept) == 9
+    assert {r[0]: r[1] for r in kept} == {1: "C1", 2: "C1", 3: "C2", 4: "C2", 5: "C3", 6: None, 7: "C4", 8: "c4 ", None: "C5"}
