@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.cleaning import is_missing, parse_iso_date, parse_plain_decimal
+from salesmart.operators.dedup import CROWDED, by_crowding
 from salesmart.schemas import ARRIVAL_ORDER, RAW_COLUMNS
 
 # The columns that silver parses, with the parser it applies.
@@ -24,16 +25,22 @@ def duplicate_orders_audit(
     key: str = "order_id",
     order: Sequence[str] = ARRIVAL_ORDER,
     kept: Sequence[str] = ("src_file", "src_row"),
+    crowded: int = CROWDED,
 ) -> DataFrame:
     """Orders that arrived more than once (null ids count as one order).
 
     copies is the number of records; versions the number of distinct
     combinations of the ten order columns (null equals null); the first and
     last receipt times; and the file and line of the first arrival, which is the
-    record silver keeps. One aggregation keyed by order id: Spark pre-aggregates
-    per (order, version) on the map side, so even a very hot id is shuffled as a
-    few partial rows.
+    record silver keeps. Records are brought together by order id once and counted there.
+    Only orders that may have more than ``crowded`` records are first counted by version
+    where they are read, so that no task gets all records of a very hot id.
     """
+    few, many = by_crowding(feed, key, crowded)
+    return _repeated(few.repartition(key), key, order, kept).unionByName(_repeated(many, key, order, kept))
+
+
+def _repeated(feed: DataFrame, key: str, order: Sequence[str], kept: Sequence[str]) -> DataFrame:
     version = F.struct(*[F.col(c) for c in RAW_COLUMNS])
     first = F.min_by(F.struct(*[F.col(c) for c in kept]), F.struct(*[F.col(c) for c in order]))
     agg = feed.groupBy(key).agg(

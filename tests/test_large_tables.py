@@ -2,6 +2,7 @@
 
 import pytest
 
+from salesmart.operators.audit import duplicate_orders_audit
 from salesmart.operators.dedup import dedup_orders
 from salesmart.operators.merge import merge_cleaned
 from salesmart.operators.silver import silver_with_lineage
@@ -50,7 +51,7 @@ def steps_before_shuffle(ran: str) -> list[str]:
     return steps
 
 
-@pytest.mark.parametrize("job", [dedup_orders])
+@pytest.mark.parametrize("job", [dedup_orders, duplicate_orders_audit])
 def test_whole_records_are_sorted_only_after_the_shuffle(spark, job):
     df = job(feed_df(spark))
     assert df.count() and df.collect()
@@ -64,3 +65,5 @@ def test_orders_with_very_many_records_give_the_same_rows(spark, crowded):
     kept = rows_of(dedup_orders(feed, crowded=crowded))
     assert kept == rows_of(dedup_orders(feed)) and len(kept) == 9
     assert {r[0]: r[1] for r in kept} == {1: "C1", 2: "C1", 3: "C2", 4: "C2", 5: "C3", 6: None, 7: "C4", 8: "c4 ", None: "C5"}
+    repeated = rows_of(duplicate_orders_audit(feed, crowded=crowded))
+    assert repeated == rows_of(duplicate_orders_audit(feed)) and {r[0]: r[1:3] for r in repeated} == {1: (2, 2), 8: (2, 1), None: (2, 2)}
