@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.cleaning import parse_whole_number
-from salesmart.operators.dedup import keep_first
-from salesmart.operators.silver import clean_orders, silver_with_lineage
+from salesmart.operators.dedup import dedup_orders, keep_first
+from salesmart.operators.silver import clean_orders
 from salesmart.plans.files import FILE_ORDER, QUARANTINE, landed_records, silver_from_records
 from salesmart.plans.storage import run_dir, write_parquet
 from salesmart.schemas import MONEY, RAW_COLUMNS, SILVER_COLUMNS
@@ -29,7 +29,7 @@ def consolidated_silver(deliveries: list[DataFrame], landed: DataFrame) -> DataF
     every = lines.select(*columns, F.lit(1).alias("_landed"), F.lit(0).alias("_delivery"))
     for k, rows in enumerate(deliveries):
         every = every.unionByName(rows.select(*columns, F.lit(0).alias("_landed"), F.lit(k).alias("_delivery")))
-    return clean_orders(keep_first(every, "order_id", ARRIVAL)).select(*SILVER_COLUMNS, "src_file", "src_row")
+    return clean_orders(dedup_orders(every, "order_id", ARRIVAL)).select(*SILVER_COLUMNS, "src_file", "src_row")
 
 
 def silver_all_sources(spark: SparkSession, data_dir: str, landing_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def reconcile(landed: DataFrame, feed: DataFrame) -> DataFrame:
     Null and empty text are equal here, as files leave missing values empty.
     """
     files = keep_first(silver_from_records(landed).where("order_id IS NOT NULL"), "order_id", FILE_ORDER)
-    known = silver_with_lineage(feed.join(files.select("order_id"), "order_id", "left_semi"))
+    known = clean_orders(keep_first(feed.join(files.select("order_id"), "order_id", "left_semi"), "order_id"))
     known = known.select("order_id", F.struct(*COMPARED).alias("feed"))
     differs = {c: ~_same(F.col(c), F.col(f"feed.{c}"), files.schema[c].dataType.typeName() == "string") for c in COMPARED}
     names = F.concat_ws(",", *[F.when(d, F.lit(c)) for c, d in differs.items()])

@@ -7,7 +7,9 @@ from salesmart.operators.dedup import dedup_orders
 from salesmart.operators.merge import merge_cleaned
 from salesmart.operators.silver import silver_with_lineage
 from salesmart.plans.backfill import US_DATE, backfill_dates
+from salesmart.plans.consolidation import consolidated_silver
 from tests.rows import feed_df, feed_rows
+from tests.test_consolidation import landed_df
 from tests.test_plans import plan
 
 
@@ -51,7 +53,8 @@ def steps_before_shuffle(ran: str) -> list[str]:
     return steps
 
 
-@pytest.mark.parametrize("job", [dedup_orders, duplicate_orders_audit])
+@pytest.mark.parametrize("job", [dedup_orders, duplicate_orders_audit, lambda feed: consolidated_silver([feed], landed_df(feed.sparkSession))],
+                         ids=["dedup", "audit", "all_sources"])
 def test_whole_records_are_sorted_only_after_the_shuffle(spark, job):
     df = job(feed_df(spark))
     assert df.count() and df.collect()
